@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports
 from shelfwatch.plans import chain
+from shelfwatch.sources import csv, paths
 from shelfwatch.sources.tables import read_table
 
 
@@ -211,3 +212,28 @@ def reorder_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pareto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pareto_cutoff(reports.reorder_pareto(_chain(spark, data_dir).kpis))
+
+
+# Raw CSV feed
+
+
+def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows of the raw CSV feed, parsed from its lines."""
+    text = read_table(spark, data_dir, "landing_text")
+    return csv.parse_sales_lines(text).select(*history.SALES_FIELDS)
+
+
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv.malformed_csv_lines(read_table(spark, data_dir, "landing_text"))
+
+
+def combined_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = csv.parse_sales_lines(read_table(spark, data_dir, "landing_text"))
+    return history.combined_daily_history(_lines(spark, data_dir), parsed)
+
+
+def split_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV per sale day and return the files read back."""
+    target = out_dir or paths.new_work_dir(spark, "split")
+    csv.split_by_date(_lines(spark, data_dir), target)
+    return csv.read_split_files(spark, target)
