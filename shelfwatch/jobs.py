@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports
 from shelfwatch.plans import chain
-from shelfwatch.sources import csv, paths
+from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
 
 
@@ -237,3 +237,25 @@ def split_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None
     target = out_dir or paths.new_work_dir(spark, "split")
     csv.split_by_date(_lines(spark, data_dir), target)
     return csv.read_split_files(spark, target)
+
+
+# Serving
+
+
+def serving_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jdbc.serving_rejects(_chain(spark, data_dir).kpis)
+
+
+def publish_kpis(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "oos_agent_kpi"
+) -> DataFrame:
+    """Publish the KPI table over JDBC and return what the serving table holds.
+
+    Without a URL the rows go to a new in-process Derby database private to
+    this Spark application, with the serving table created first.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:{paths.new_work_dir(spark, 'serving').rsplit('/', 1)[1].replace('-', '_')};create=true"
+        jdbc.create_serving_table(spark, url, table)
+    jdbc.publish_kpis(_chain(spark, data_dir).kpis, url, table)
+    return jdbc.read_serving_table(spark, url, table)
