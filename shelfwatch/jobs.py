@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports
-from shelfwatch.plans import chain
+from shelfwatch.plans import chain, schedule
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
 
@@ -259,3 +259,12 @@ def publish_kpis(
         jdbc.create_serving_table(spark, url, table)
     jdbc.publish_kpis(_chain(spark, data_dir).kpis, url, table)
     return jdbc.read_serving_table(spark, url, table)
+
+
+def ingest_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.ingest_run_files(read_table(spark, data_dir, "landing_log"), read_table(spark, data_dir, "run_dates"))
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return reports.analysis_report(lines, chain.build_chain(lines))

@@ -2,13 +2,13 @@
 
 Layout under ``root``:
 
-* ``lines/file_name=<f>/tbl_dt=<d>``: the valid lines received, one folder per
-  file and day;
+* ``lines/batch=<key>/tbl_dt=<d>``: the valid lines received, one folder per
+  batch of files and day, the key being a digest of the batch's file names;
 * ``history/tbl_dt=<d>``: the daily history, one folder per day;
 * ``processed/``: names of the files applied.
 
-A batch first overwrites its own files' line folders (so applying it again
-changes nothing), then recomputes only the days its lines touch, late days
+A batch first overwrites its own line folder (so applying it again, even
+after a crash half way, changes nothing), then recomputes only the days its lines touch, late days
 included, from all lines received for those days, and overwrites just those
 day folders with dynamic partition overwrite. Days the batch does not touch
 keep their files. Finally the batch's file names are recorded.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.history import clean_sales_lines
 
-LINES_SCHEMA = "StockCode string, line_revenue double, file_name string, tbl_dt date"
+LINES_SCHEMA = "StockCode string, line_revenue double, batch string, tbl_dt date"
 HISTORY_SCHEMA = "StockCode string, daily_sales double, tbl_dt date"
 
 
@@ -64,8 +64,11 @@ def apply_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
     previous = {k: spark.conf.get(k, None) for k in with_dynamic}
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        clean.write.mode("overwrite").partitionBy("file_name", "tbl_dt").parquet(store.lines)
-        touched = clean.select("tbl_dt").distinct()
+        key = fresh.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_set("file_name"))), 256)).first()[0]
+        if key is None:
+            return
+        clean.drop("file_name").write.mode("overwrite").partitionBy("tbl_dt").parquet(f"{store.lines}/batch={key[:16]}")
+        touched = spark.read.parquet(f"{store.lines}/batch={key[:16]}").select("tbl_dt").distinct()
         all_lines = _read_or_empty(spark, store.lines, LINES_SCHEMA)
         # Day folders are pruned by the semi join with the (few) touched days.
         recomputed = (
