@@ -68,7 +68,9 @@ def apply_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
         if key is None:
             return
         clean.drop("file_name").write.mode("overwrite").partitionBy("tbl_dt").parquet(f"{store.lines}/batch={key[:16]}")
-        touched = spark.read.parquet(f"{store.lines}/batch={key[:16]}").select("tbl_dt").distinct()
+        batch_folder = f"{store.lines}/batch={key[:16]}"
+        touched = spark.read.schema("StockCode string, line_revenue double, tbl_dt date").parquet(batch_folder)
+        touched = touched.select("tbl_dt").distinct()
         all_lines = _read_or_empty(spark, store.lines, LINES_SCHEMA)
         # Day folders are pruned by the semi join with the (few) touched days.
         recomputed = (
