@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports
-from shelfwatch.plans import chain, schedule
+from shelfwatch.plans import backfill, chain, schedule
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
 
@@ -268,3 +268,18 @@ def ingest_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     return reports.analysis_report(lines, chain.build_chain(lines))
+
+
+# Backfill over run dates
+
+
+def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.kpi_backfill(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))
+
+
+def oos_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.oos_rate_trend(kpi_backfill(spark, data_dir))
+
+
+def kpi_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.kpi_serving_upsert(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))

@@ -22,8 +22,11 @@ from shelfwatch.operators.forecast import anchor
 from shelfwatch.operators.history import DAILY_HISTORY_SQL
 
 
-def _scored_rows(history: DataFrame, m: Column, n_origins: int, cfg: OosConfig) -> DataFrame:
+def _scored_rows(
+    history: DataFrame, m: Column, n_origins: int, cfg: OosConfig, scope: tuple[str, ...] = ()
+) -> DataFrame:
     days = cfg.holdout_days
+    keys = [*scope, "StockCode"]
     dated = history.filter(F.col("tbl_dt").isNotNull()).withColumn("dow", F.dayofweek("tbl_dt"))
     spark = history.sparkSession
 
@@ -33,20 +36,21 @@ def _scored_rows(history: DataFrame, m: Column, n_origins: int, cfg: OosConfig)
         dated.withColumn("_k", k)
         .filter((F.col("_k") >= 0) & (F.col("_k") < n_origins))
         .withColumn("origin", F.date_sub(m, F.col("_k") * days))
-        .select("origin", "StockCode", "tbl_dt", "dow", F.col("daily_sales").alias("actual"))
+        .select("origin", *keys, "tbl_dt", "dow", F.col("daily_sales").alias("actual"))
     )
 
-    # Train rows: replicated once per origin (n_origins rows, a fixed bound), then
-    # reduced to one median per (origin, product, weekday).
-    origins = spark.range(n_origins).select(F.date_sub(m, (F.col("id") * days).cast("int")).alias("origin"))
+    # Train rows: replicated once per origin index (n_origins rows, a fixed
+    # bound), then reduced to one median per (origin, product, weekday).
+    origin_index = spark.range(n_origins).withColumnRenamed("id", "_origin_k")
     train = (
-        dated.crossJoin(F.broadcast(origins))
+        dated.crossJoin(F.broadcast(origin_index))
+        .withColumn("origin", F.date_sub(m, (F.col("_origin_k") * days).cast("int")))
         .filter(F.col("tbl_dt") < F.date_sub(F.col("origin"), days - 1))
-        .groupBy("origin", "StockCode", "dow")
+        .groupBy("origin", *keys, "dow")
         .agg(lower_quantile("daily_sales", 0.5).alias("_train_median"))
     )
     return (
-        test.join(train, ["origin", "StockCode", "dow"], "left")
+        test.join(train, ["origin", *keys, "dow"], "left")
         .withColumn("forecast", F.coalesce(F.col("_train_median"), F.lit(0.0)))
         .withColumn("abs_err", F.abs(F.col("actual") - F.col("forecast")))
         .drop("_train_median")
@@ -77,11 +81,12 @@ def _accuracy(scored: DataFrame, keys: list[str], cfg: OosConfig) -> DataFrame:
     )
 
 
-def holdout_accuracy(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+def holdout_accuracy(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per product with a test row: error sums, test days, WAPE and clipped bias correction."""
-    scored = _scored_rows(history, anchor(history), 1, cfg)
-    return _accuracy(scored, ["StockCode"], cfg).select(
-        "StockCode", "sum_abs_err", "sum_actual", "sum_forecast", "test_days", "wape", "bias_raw", "bias_correction"
+    m = F.col("_m") if scope else anchor(history)
+    scored = _scored_rows(history, m, 1, cfg, scope)
+    return _accuracy(scored, [*scope, "StockCode"], cfg).select(
+        *scope, "StockCode", "sum_abs_err", "sum_actual", "sum_forecast", "test_days", "wape", "bias_raw", "bias_correction"
     )
 
 

@@ -26,13 +26,31 @@ def anchor(history: DataFrame) -> Column:
     return anchor_date(history).scalar()
 
 
-def winsorize(history: DataFrame, pct: float = DEFAULT_CONFIG.winsor_pct) -> DataFrame:
+ANCHOR_COLUMN = "_m"
+
+
+def with_scope_anchor(history: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """Attach each scope's M (latest non-null day) to its rows as column ``_m``.
+
+    One scope is, for example, one run date of a backfill; the per-scope
+    maxima form a frame with one row per scope.
+    """
+    per_scope = history.groupBy(*scope).agg(F.max("tbl_dt").alias(ANCHOR_COLUMN))
+    return history.join(per_scope, list(scope))
+
+
+def anchor_for(history: DataFrame, scope: tuple[str, ...]) -> Column:
+    """M for rows of ``history``: the scalar subquery, or the carried column when scoped."""
+    return F.col(ANCHOR_COLUMN) if scope else anchor(history)
+
+
+def winsorize(history: DataFrame, pct: float = DEFAULT_CONFIG.winsor_pct, scope: tuple[str, ...] = ()) -> DataFrame:
     """Cap each product's days at its own pct quantile (the ceil(pct x n)-th smallest).
 
     Only the upper tail changes. With pct = 0.95 a product of fewer than 20 days
     is unchanged, since its cap is then its largest value.
     """
-    cap = lower_quantile("daily_sales", pct).over(Window.partitionBy("StockCode"))
+    cap = lower_quantile("daily_sales", pct).over(Window.partitionBy(*scope, "StockCode"))
     return history.withColumn("daily_sales", F.least(F.col("daily_sales"), cap))
 
 
@@ -54,7 +72,9 @@ def weekday_medians(capped: DataFrame) -> DataFrame:
     return per_dow.join(overall_medians(capped), "StockCode")
 
 
-def trend_projection(capped: DataFrame, m: Column, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+def trend_projection(
+    capped: DataFrame, m: Column, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Least-squares intercept of sales against days before M, over the trend window.
 
     The window holds days on or after M - trend_window_days. With x = days
@@ -66,8 +86,8 @@ def trend_projection(capped: DataFrame, m: Column, cfg: OosConfig = DEFAULT_CONF
     y = F.col("daily_sales")
     window_rows = capped.filter(
         F.col("tbl_dt").isNotNull() & (F.col("tbl_dt") >= F.date_sub(m, cfg.trend_window_days))
-    ).select("StockCode", x.alias("x"), y.alias("y"))
-    sums = window_rows.groupBy("StockCode").agg(
+    ).select(*scope, "StockCode", x.alias("x"), y.alias("y"))
+    sums = window_rows.groupBy(*scope, "StockCode").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
@@ -77,11 +97,11 @@ def trend_projection(capped: DataFrame, m: Column, cfg: OosConfig = DEFAULT_CONF
     numerator = F.col("sy") * F.col("sxx") - F.col("sx") * F.col("sxy")
     denominator = F.col("n_days") * F.col("sxx") - F.col("sx") * F.col("sx")
     return sums.filter(F.col("n_days") >= 2).select(
-        "StockCode", "n_days", F.try_divide(numerator, denominator).alias("projected_today")
+        *scope, "StockCode", "n_days", F.try_divide(numerator, denominator).alias("projected_today")
     )
 
 
-def month_factors(capped: DataFrame, m: Column) -> DataFrame:
+def month_factors(capped: DataFrame, m: Column, scope: tuple[str, ...] = ()) -> DataFrame:
     """Median of the days in M's calendar month (any year) over the overall median.
 
     NULL when the product has no such day; 1.0 when the overall median is not
@@ -90,7 +110,7 @@ def month_factors(capped: DataFrame, m: Column) -> DataFrame:
     in_month = F.when(F.month("tbl_dt") == F.month(m), F.col("daily_sales"))
     per_product = (
         capped.withColumn("_month_sales", in_month)
-        .groupBy("StockCode")
+        .groupBy(*scope, "StockCode")
         .agg(
             lower_quantile("_month_sales", 0.5).alias("month_median"),
             lower_quantile("daily_sales", 0.5).alias("overall_median"),
@@ -113,30 +133,31 @@ def trend_factor(projected: Column, overall_median: Column, tier: Column, cfg: O
     )
 
 
-def weekday_forecast(history: DataFrame, stats: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+def weekday_forecast(
+    history: DataFrame, stats: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Seven forecast rows per product, dow 1 (Sunday) to 7 (Saturday).
 
     forecast = max(0, coalesce(dow_median, overall_median, 0) x trend_factor x
     coalesce(month_factor, 1)). The factors read the winsorized history; the
-    tier comes from the uncapped profile.
+    tier comes from the uncapped profile. With a ``scope`` the history carries
+    the scope columns and each scope's M (see :func:`with_scope_anchor`).
     """
-    m = anchor(history)
-    capped = winsorize(history, cfg.winsor_pct)
+    m = anchor_for(history, scope)
+    keys = [*scope, "StockCode"]
+    capped = winsorize(history, cfg.winsor_pct, scope)
     dow_medians = (
         capped.withColumn("dow", F.dayofweek("tbl_dt"))
         .filter(F.col("dow").isNotNull())
-        .groupBy("StockCode", "dow")
+        .groupBy(*keys, "dow")
         .agg(lower_quantile("daily_sales", 0.5).alias("dow_median"))
         .withColumn("dow", F.col("dow").cast("bigint"))
     )
-    months = month_factors(capped, m)
-    trend = trend_projection(capped, m, cfg)
-    grid = stats.select("StockCode", "tier", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(7).cast("bigint"))).alias("dow"))
-    rows = (
-        grid.join(dow_medians, ["StockCode", "dow"], "left")
-        .join(months, "StockCode", "left")
-        .join(trend, "StockCode", "left")
-    )
+    months = month_factors(capped, m, scope)
+    trend = trend_projection(capped, m, cfg, scope)
+    days = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(7).cast("bigint"))).alias("dow")
+    grid = stats.select(*keys, "tier", days)
+    rows = grid.join(dow_medians, [*keys, "dow"], "left").join(months, keys, "left").join(trend, keys, "left")
     factor = trend_factor(F.col("projected_today"), F.col("overall_median"), F.col("tier"), cfg)
     base = F.coalesce(F.col("dow_median"), F.col("overall_median"), F.lit(0.0))
     return (
@@ -145,13 +166,13 @@ def weekday_forecast(history: DataFrame, stats: DataFrame, cfg: OosConfig = DEFA
             "forecast",
             F.greatest(F.lit(0.0), base * F.col("trend_factor") * F.coalesce(F.col("month_factor"), F.lit(1.0))),
         )
-        .select("StockCode", "tier", "dow", "dow_median", "trend_factor", "month_factor", "forecast")
+        .select(*keys, "tier", "dow", "dow_median", "trend_factor", "month_factor", "forecast")
     )
 
 
-def forecast_for_date(forecast: DataFrame, day: Column) -> DataFrame:
+def forecast_for_date(forecast: DataFrame, day: Column, scope: tuple[str, ...] = ()) -> DataFrame:
     """Every product's forecast for the weekday of ``day``."""
-    return forecast.filter(F.col("dow") == F.dayofweek(day)).select("StockCode", "forecast")
+    return forecast.filter(F.col("dow") == F.dayofweek(day)).select(*scope, "StockCode", "forecast")
 
 
 # Reference SQL (DuckDB dialect) over a view named invoice_lines.

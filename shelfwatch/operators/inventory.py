@@ -31,12 +31,14 @@ KPI_COLUMNS = [
 ]
 
 
-def recent_sales(history: DataFrame, m: Column, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+def recent_sales(
+    history: DataFrame, m: Column, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Sum of each product's sales on the lookback days M - (days - 1) .. M."""
     since = F.date_sub(m, cfg.balance_lookback_days - 1)
     return (
         history.filter(F.col("tbl_dt") >= since)
-        .groupBy("StockCode")
+        .groupBy(*scope, "StockCode")
         .agg(F.sum("daily_sales").alias("recent_sum"))
     )
 
@@ -46,16 +48,25 @@ def keyed_cover(code: Column, cfg: OosConfig = DEFAULT_CONFIG) -> Column:
     return F.lit(cfg.cover_low) + F.lit(cfg.cover_high - cfg.cover_low) * keyed_unit(code, cfg.cover_seed)
 
 
-def balance_snapshot(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, cover: Column | None = None) -> DataFrame:
+def balance_snapshot(
+    history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, cover: Column | None = None, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Stand-in balance per recently sold product: recent sales x cover, dated M.
 
     ``cover`` may be any column over (StockCode, recent_sum); by default it is
     the keyed value from :func:`keyed_cover`, so the result does not depend on
     partitioning or row order.
     """
-    m = anchor(history)
     cover_col = keyed_cover(F.col("StockCode"), cfg) if cover is None else cover
-    return recent_sales(history, m, cfg).select(
+    if scope:
+        # Each scope's M travels as a grouping key so it survives the aggregate.
+        m = F.col("_m")
+        recent = recent_sales(history, m, cfg, (*scope, "_m"))
+    else:
+        m = anchor(history)
+        recent = recent_sales(history, m, cfg)
+    return recent.select(
+        *scope,
         "StockCode",
         (F.col("recent_sum") * cover_col).alias("current_balance"),
         m.alias("observation_date"),
@@ -116,6 +127,7 @@ def assemble_kpis(
     country: DataFrame,
     day: Column,
     cfg: OosConfig = DEFAULT_CONFIG,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Left-join forecast for ``day``, bias, tier and country onto the balance rows.
 
@@ -123,18 +135,19 @@ def assemble_kpis(
     get forecast 0, bias 1 and NULL tier, WAPE and country. All inputs are keyed
     by StockCode, so the joins are co-partitioned equi-joins.
     """
-    day_forecast = forecast_for_date(forecast, day)
+    keys = [*scope, "StockCode"]
+    day_forecast = forecast_for_date(forecast, day, scope)
     rows = (
-        balance.join(day_forecast, "StockCode", "left")
-        .join(accuracy.select("StockCode", "wape", "bias_correction"), "StockCode", "left")
-        .join(stats.select("StockCode", "tier"), "StockCode", "left")
-        .join(country.select("StockCode", "country"), "StockCode", "left")
+        balance.join(day_forecast, keys, "left")
+        .join(accuracy.select(*keys, "wape", "bias_correction"), keys, "left")
+        .join(stats.select(*keys, "tier"), keys, "left")
+        .join(country.select(*keys, "country"), keys, "left")
         .withColumn(
             "corrected_forecast",
             F.coalesce(F.col("forecast"), F.lit(0.0)) * F.coalesce(F.col("bias_correction"), F.lit(1.0)),
         )
     )
-    return kpi_rules(rows, cfg).select(F.col("StockCode").alias("stock_code"), *KPI_COLUMNS[1:])
+    return kpi_rules(rows, cfg).select(*scope, F.col("StockCode").alias("stock_code"), *KPI_COLUMNS[1:])
 
 
 def kpi_headline(kpis: DataFrame) -> DataFrame:

@@ -19,14 +19,14 @@ def tier_of(mean_sales: Column, cfg: OosConfig = DEFAULT_CONFIG) -> Column:
     )
 
 
-def product_stats(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+def product_stats(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()) -> DataFrame:
     """Mean, lower median, sample deviation, first/last day, active days and tier.
 
     Computed on uncapped sales; a product's NULL-day row counts as one of its
     values. The standard deviation is NULL for a single day.
     """
     return (
-        history.groupBy("StockCode")
+        history.groupBy(*scope, "StockCode")
         .agg(
             F.avg("daily_sales").alias("avg_daily_sales"),
             lower_quantile("daily_sales", 0.5).alias("median_daily_sales"),
