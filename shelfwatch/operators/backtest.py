@@ -57,6 +57,17 @@ def _scored_rows(
     )
 
 
+def holdout_split(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """(train, test): days before M - (holdout_days - 1), and the holdout days up to M.
+
+    NULL-day rows belong to neither.
+    """
+    m = anchor(history)
+    start = F.date_sub(m, cfg.holdout_days - 1)
+    dated = history.filter(F.col("tbl_dt").isNotNull())
+    return dated.filter(F.col("tbl_dt") < start), dated.filter(F.col("tbl_dt") >= start)
+
+
 def holdout_predictions(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each held-out product-day with actual, weekday-median prediction and error."""
     return _scored_rows(history, anchor(history), 1, cfg).select(

@@ -133,6 +133,15 @@ def trend_factor(projected: Column, overall_median: Column, tier: Column, cfg: O
     )
 
 
+def weekday_grid(stats: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Seven rows per product, dow 1 (Sunday) to 7 (Saturday), with its tier.
+
+    Generated per row with ``explode(sequence(1, 7))``: no join is needed.
+    """
+    days = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(7).cast("bigint"))).alias("dow")
+    return stats.select(*scope, "StockCode", "tier", days)
+
+
 def weekday_forecast(
     history: DataFrame, stats: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -155,8 +164,7 @@ def weekday_forecast(
     )
     months = month_factors(capped, m, scope)
     trend = trend_projection(capped, m, cfg, scope)
-    days = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(7).cast("bigint"))).alias("dow")
-    grid = stats.select(*keys, "tier", days)
+    grid = weekday_grid(stats, scope)
     rows = grid.join(dow_medians, [*keys, "dow"], "left").join(months, keys, "left").join(trend, keys, "left")
     factor = trend_factor(F.col("projected_today"), F.col("overall_median"), F.col("tier"), cfg)
     base = F.coalesce(F.col("dow_median"), F.col("overall_median"), F.lit(0.0))

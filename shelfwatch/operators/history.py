@@ -36,6 +36,16 @@ def has_code(code: Column) -> Column:
     return code.isNotNull() & (code != F.lit(""))
 
 
+def valid_sales(lines: DataFrame) -> DataFrame:
+    """Lines with Quantity > 0 and UnitPrice > 0 (NULL fails); returns are dropped."""
+    return lines.filter(is_valid_line())
+
+
+def normalize_key(lines: DataFrame) -> DataFrame:
+    """StockCode trimmed of spaces and upper-cased; NULL and empty codes dropped."""
+    return lines.withColumn("StockCode", normalize_code("StockCode")).filter(has_code(F.col("StockCode")))
+
+
 def clean_sales_lines(lines: DataFrame) -> DataFrame:
     """Invoice lines that count as sales, with normalized code, sale day and revenue.
 

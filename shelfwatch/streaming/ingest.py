@@ -46,16 +46,34 @@ def landed_lines_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def add_lineage(rows: DataFrame, source_file=None) -> DataFrame:
+    """Add tbl_dt (UTC sale day), ingested_at (load time) and source_file.
+
+    ``source_file`` defaults to the name of the file each row was read from.
+    """
+    source = F.col("_metadata.file_name") if source_file is None else source_file
+    return (
+        rows.withColumn("tbl_dt", utc_date("InvoiceDate"))
+        .withColumn("ingested_at", F.current_timestamp())
+        .withColumn("source_file", source)
+    )
+
+
+def append_partitioned(sales: DataFrame, path: str) -> None:
+    """Batch append to a Parquet table partitioned by tbl_dt.
+
+    Readers of such a table should set ``mergeSchema`` so files written with
+    added columns are read together. Keep batch appends and streaming ingest
+    in separate tables: a streaming sink's log hides files written beside it.
+    """
+    sales.write.mode("append").partitionBy("tbl_dt").parquet(path)
+
+
 def sales_rows_from_lines(lines: DataFrame) -> DataFrame:
     """Typed sales rows with lineage from (source_file, line); header and empty lines dropped."""
     data = lines.filter((F.col("line") != F.lit(HEADER)) & (F.col("line") != ""))
     fields = data.select("source_file", split_fields(F.col("line")).alias("_f")).select("source_file", "_f.*")
-    return (
-        type_sales_fields(fields)
-        .withColumn("tbl_dt", utc_date("InvoiceDate"))
-        .withColumn("ingested_at", F.current_timestamp())
-        .select(*RAW_COLUMNS)
-    )
+    return add_lineage(type_sales_fields(fields), F.col("source_file")).select(*RAW_COLUMNS)
 
 
 def malformed_from_lines(lines: DataFrame) -> DataFrame:
