@@ -9,7 +9,9 @@ instead of failing the job or being guessed at:
 * InvoiceDate: ``yyyy-MM-dd HH:mm:ss``, read as UTC.
 
 Quoting follows the usual CSV rule: a field that starts with a double quote
-runs to the closing quote, and a doubled quote inside it is one quote.
+runs to the closing quote, and a doubled quote inside it is one quote. An
+unquoted empty field is NULL; a quoted empty field (``""``) is the empty
+string, which is how the writer here keeps NULL and empty text apart.
 """
 
 from __future__ import annotations
@@ -43,6 +45,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
+# Reading: the parser itself reports an unquoted empty field as NULL and a
+# quoted one as emptyValue; a nullValue that never occurs in text (the NUL
+# character) keeps the quoted empty string from being turned into NULL too.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 # One field of a CSV line, anchored at the start of the line or a comma.
 _FIELD = r'(^|,)("([^"]|"")*"|[^,]*)'
@@ -63,13 +69,11 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def type_sales_fields(text_fields: DataFrame) -> DataFrame:
-    """Type the eight text fields; empty text counts as NULL, bad numbers become NULL."""
-    cleaned = {name: F.nullif(F.col(name), F.lit("")) for name in SALES_FIELDS}
+    """Type the three typed fields of the eight; a value that does not parse becomes NULL."""
     typed = {
-        **cleaned,
-        "Quantity": parse_integer(cleaned["Quantity"]),
-        "UnitPrice": parse_number(cleaned["UnitPrice"]),
-        "InvoiceDate": parse_timestamp(cleaned["InvoiceDate"]),
+        "Quantity": parse_integer(F.col("Quantity")),
+        "UnitPrice": parse_number(F.col("UnitPrice")),
+        "InvoiceDate": parse_timestamp(F.col("InvoiceDate")),
     }
     return text_fields.withColumns(typed)
 
@@ -81,7 +85,7 @@ def field_count(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The first eight fields of a line as a struct of text (missing ones NULL)."""
-    return F.from_csv(line, TEXT_SCHEMA, {**CSV_OPTIONS, "emptyValue": ""})
+    return F.from_csv(line, TEXT_SCHEMA, CSV_READ_OPTIONS)
 
 
 def data_lines(text: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (
         spark.read.schema(TEXT_SCHEMA)
-        .options(**CSV_OPTIONS, header="true", emptyValue="")
+        .options(**CSV_READ_OPTIONS, header="true")
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_name"))
     )
@@ -174,14 +178,7 @@ def read_split_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read back files written by :func:`split_by_date`: sale_date plus the eight fields."""
     raw = (
         spark.read.schema(TEXT_SCHEMA + ", sale_date date")
-        .options(**CSV_OPTIONS, header="true", emptyValue="")
+        .options(**CSV_READ_OPTIONS, header="true")
         .csv(out_dir)
     )
-    typed = raw.withColumns(
-        {
-            "Quantity": parse_integer(F.col("Quantity")),
-            "UnitPrice": parse_number(F.col("UnitPrice")),
-            "InvoiceDate": parse_timestamp(F.col("InvoiceDate")),
-        }
-    )
-    return typed.select("sale_date", *SALES_FIELDS)
+    return type_sales_fields(raw).select("sale_date", *SALES_FIELDS)
