@@ -1,6 +1,7 @@
 """Column expressions shared by the operators, all built from Spark's own functions."""
 
 from shelfwatch.functions.columns import (
+    bounded_broadcast,
     clip,
     file_date,
     keyed_unit,
@@ -12,6 +13,7 @@ from shelfwatch.functions.columns import (
 )
 
 __all__ = [
+    "bounded_broadcast",
     "clip",
     "file_date",
     "keyed_unit",

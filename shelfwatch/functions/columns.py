@@ -82,3 +82,13 @@ def file_date(file_name: Column | str) -> Column:
     """The yyyy-MM-dd date embedded in a daily file name, or NULL if there is none."""
     text = F.regexp_extract(_col(file_name), r"(\d{4}-\d{2}-\d{2})", 1)
     return F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd")).cast("date")
+
+
+def bounded_broadcast(df, max_rows: int):
+    """``broadcast(df)`` when df has at most max_rows rows, else df unhinted.
+
+    For small dimension frames (run schedules, a handful of days) whose size
+    is bounded by the calendar rather than by the data. The count is one cheap
+    job over the small frame; past the bound Spark picks its own join strategy.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

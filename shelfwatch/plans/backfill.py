@@ -8,7 +8,7 @@ every grouping, window and join. Each run date's M is its own latest sale day,
 and its forecast weekday is the run date's.
 
 The run schedule holds at most a few runs per calendar day, so its distinct
-run dates are broadcast.
+run dates are broadcast once their count is checked.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import normalize_code, round_half_up, utc_date
+from shelfwatch.functions import bounded_broadcast, normalize_code, round_half_up, utc_date
 from shelfwatch.operators.backtest import holdout_accuracy
 from shelfwatch.operators.forecast import weekday_forecast, with_scope_anchor
 from shelfwatch.operators.history import daily_history, has_code
@@ -25,13 +25,15 @@ from shelfwatch.operators.inventory import KPI_COLUMNS, assemble_kpis, balance_s
 from shelfwatch.operators.profile import product_stats
 
 SCOPE = ("run_date",)
+# Most distinct run dates broadcast to the history (about 270 years of days).
+MAX_BROADCAST_RUN_DATES = 100_000
 
 
 def history_as_of(history: DataFrame, run_dates: DataFrame) -> DataFrame:
     """History rows with a run_date column: each dated row once per run date on or after it."""
-    runs = run_dates.select("run_date").distinct()
+    runs = bounded_broadcast(run_dates.select("run_date").distinct(), MAX_BROADCAST_RUN_DATES)
     dated = history.filter(F.col("tbl_dt").isNotNull())
-    return dated.join(F.broadcast(runs), dated["tbl_dt"] <= runs["run_date"])
+    return dated.join(runs, dated["tbl_dt"] <= runs["run_date"])
 
 
 def latest_country_as_of(lines: DataFrame, run_dates: DataFrame) -> DataFrame:
@@ -49,9 +51,9 @@ def latest_country_as_of(lines: DataFrame, run_dates: DataFrame) -> DataFrame:
         .groupBy("StockCode", "tbl_dt")
         .agg(F.max("_c").alias("_c"))
     )
-    runs = run_dates.select("run_date").distinct()
+    runs = bounded_broadcast(run_dates.select("run_date").distinct(), MAX_BROADCAST_RUN_DATES)
     return (
-        per_day.join(F.broadcast(runs), per_day["tbl_dt"] <= runs["run_date"])
+        per_day.join(runs, per_day["tbl_dt"] <= runs["run_date"])
         .groupBy("run_date", "StockCode")
         .agg(F.max("_c").getField("Country").alias("country"))
     )
@@ -100,7 +102,7 @@ def kpi_serving_upsert(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig =
     runs = production_runs(run_dates)
     rows = kpi_backfill(lines, runs, cfg)
     order = runs.groupBy("run_date").agg(F.max(F.struct("requested_at", "run_id")).alias("_order"))
-    ranked = rows.join(F.broadcast(order), "run_date")
+    ranked = rows.join(bounded_broadcast(order, MAX_BROADCAST_RUN_DATES), "run_date")
     latest = F.max(F.struct(F.col("_order"), F.struct(*KPI_COLUMNS).alias("_row")))
     return (
         ranked.groupBy("stock_code", "observation_date")
