@@ -28,8 +28,12 @@ SALES_FIELDS = [
 
 
 def is_valid_line() -> Column:
-    """Quantity > 0 and UnitPrice > 0; a NULL in either fails."""
-    return F.coalesce((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0), F.lit(False))
+    """Quantity > 0 and UnitPrice > 0, as a filter: a NULL in either fails.
+
+    Kept as a plain conjunction of comparisons so the filter is pushed into
+    the Parquet scan.
+    """
+    return (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)
 
 
 def has_code(code: Column) -> Column:
@@ -147,6 +151,51 @@ def late_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_facts(lines: DataFrame) -> DataFrame:
+    """One pass over raw lines giving, per (StockCode, tbl_dt), what the chain needs.
+
+    Columns: daily_sales (sum over valid lines, NULL if the day has none),
+    n_valid (valid lines) and latest (the greatest (InvoiceDate, InvoiceNo,
+    Country) among the day's lines with a country, valid or not). Lines with a
+    NULL or empty code are dropped. The history is the rows with n_valid > 0
+    (:func:`history_from_facts`) and the latest country a max over days
+    (:func:`country_from_facts`), so the raw table is scanned once for both.
+    All three aggregates combine map-side, so a hot product is reduced before
+    the shuffle.
+    """
+    valid = is_valid_line()
+    revenue = F.when(valid, (F.col("Quantity") * F.col("UnitPrice")).cast("double"))
+    candidate = F.when(F.col("Country").isNotNull(), F.struct("InvoiceDate", "InvoiceNo", "Country"))
+    return (
+        lines.select(
+            normalize_code("StockCode").alias("StockCode"),
+            utc_date("InvoiceDate").alias("tbl_dt"),
+            revenue.alias("_revenue"),
+            F.coalesce(valid, F.lit(False)).alias("_valid"),
+            candidate.alias("_candidate"),
+        )
+        .filter(has_code(F.col("StockCode")))
+        .groupBy("StockCode", "tbl_dt")
+        .agg(
+            F.sum("_revenue").alias("daily_sales"),
+            F.count_if("_valid").alias("n_valid"),
+            F.max("_candidate").alias("latest"),
+        )
+    )
+
+
+def history_from_facts(facts: DataFrame) -> DataFrame:
+    return facts.filter(F.col("n_valid") > 0).select("StockCode", "tbl_dt", "daily_sales")
+
+
+def country_from_facts(facts: DataFrame) -> DataFrame:
+    return (
+        facts.filter(F.col("latest").isNotNull())
+        .groupBy("StockCode")
+        .agg(F.max("latest").getField("Country").alias("country"))
+    )
+
+
 def combined_daily_history(typed_lines: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     """Daily history over two feeds whose lines share the eight sales fields."""
     both = typed_lines.select(*SALES_FIELDS).unionByName(parsed_lines.select(*SALES_FIELDS))

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import bounded_broadcast, normalize_code, round_half_up, utc_date
+from shelfwatch.functions import bounded_broadcast, round_half_up
 from shelfwatch.operators.backtest import holdout_accuracy
 from shelfwatch.operators.forecast import weekday_forecast, with_scope_anchor
-from shelfwatch.operators.history import daily_history, has_code
+from shelfwatch.operators.history import history_from_facts
 from shelfwatch.operators.inventory import KPI_COLUMNS, assemble_kpis, balance_snapshot
 from shelfwatch.operators.profile import product_stats
+from shelfwatch.plans.chain import product_facts
 
 SCOPE = ("run_date",)
 # Most distinct run dates broadcast to the history (about 270 years of days).
@@ -36,20 +37,11 @@ def history_as_of(history: DataFrame, run_dates: DataFrame) -> DataFrame:
     return dated.join(runs, dated["tbl_dt"] <= runs["run_date"])
 
 
-def latest_country_as_of(lines: DataFrame, run_dates: DataFrame) -> DataFrame:
+def latest_country_as_of(facts: DataFrame, run_dates: DataFrame) -> DataFrame:
     """(run_date, StockCode, country): the latest non-null country among lines dated on or
-    before each run date. Lines are first reduced to one candidate per product and day."""
-    code = normalize_code("StockCode")
-    per_day = (
-        lines.filter(F.col("Country").isNotNull())
-        .select(
-            code.alias("StockCode"),
-            utc_date("InvoiceDate").alias("tbl_dt"),
-            F.struct("InvoiceDate", "InvoiceNo", "Country").alias("_c"),
-        )
-        .filter(has_code(F.col("StockCode")) & F.col("tbl_dt").isNotNull())
-        .groupBy("StockCode", "tbl_dt")
-        .agg(F.max("_c").alias("_c"))
+    before each run date, from the per-day candidates of :func:`daily_facts`."""
+    per_day = facts.filter(F.col("latest").isNotNull() & F.col("tbl_dt").isNotNull()).select(
+        "StockCode", "tbl_dt", F.col("latest").alias("_c")
     )
     runs = bounded_broadcast(run_dates.select("run_date").distinct(), MAX_BROADCAST_RUN_DATES)
     return (
@@ -60,13 +52,17 @@ def latest_country_as_of(lines: DataFrame, run_dates: DataFrame) -> DataFrame:
 
 
 def kpi_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One KPI row per (run_date, stock_code), each run date seeing only its own past."""
-    scoped = with_scope_anchor(history_as_of(daily_history(lines), run_dates), SCOPE)
+    """One KPI row per (run_date, stock_code), each run date seeing only its own past.
+
+    The raw lines are read once, into the per-day facts shared with the chain.
+    """
+    facts = product_facts(lines)
+    scoped = with_scope_anchor(history_as_of(history_from_facts(facts), run_dates), SCOPE)
     stats = product_stats(scoped, cfg, SCOPE)
     forecast = weekday_forecast(scoped, stats, cfg, SCOPE)
     accuracy = holdout_accuracy(scoped, cfg, SCOPE)
     balance = balance_snapshot(scoped, cfg, scope=SCOPE)
-    country = latest_country_as_of(lines, run_dates)
+    country = latest_country_as_of(facts, run_dates)
     return assemble_kpis(balance, forecast, accuracy, stats, country, F.col("run_date"), cfg, SCOPE)
 
 

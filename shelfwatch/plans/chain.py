@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.operators.backtest import holdout_accuracy
 from shelfwatch.operators.forecast import anchor, weekday_forecast
-from shelfwatch.operators.history import daily_history, latest_country
+from shelfwatch.operators.history import country_from_facts, daily_facts, history_from_facts, latest_country
+from shelfwatch.sources.paths import work_root
 from shelfwatch.operators.inventory import assemble_kpis, balance_from_counts, balance_snapshot
 from shelfwatch.operators.profile import product_stats
 
@@ -40,6 +41,22 @@ class ChainFrames:
     kpis: DataFrame
 
 
+def product_facts(lines: DataFrame) -> DataFrame:
+    """The per (product, day) facts of the raw lines, hash partitioned by product and
+    checkpointed to the session's checkpoint directory.
+
+    The raw table is read once; every later step reads this much smaller
+    frame, which already sits in product partitions, so the per-product windows,
+    aggregates and joins of the chain need no further shuffle of it. The
+    checkpoint also cuts the lineage, so a lost executor never sends the chain
+    back to the raw files.
+    """
+    spark = lines.sparkSession
+    work_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return daily_facts(lines).repartition(n, "StockCode").checkpoint(eager=True)
+
+
 def build_chain(
     lines: DataFrame,
     cfg: OosConfig = DEFAULT_CONFIG,
@@ -51,12 +68,17 @@ def build_chain(
     ``forecast_day`` picks the forecast weekday (default M, the latest sale day).
     ``history`` may be a stored history table to start from instead of the lines.
     """
-    hist = daily_history(lines) if history is None else history
+    if history is None:
+        facts = product_facts(lines)
+        hist = history_from_facts(facts)
+        country = country_from_facts(facts)
+    else:
+        hist = history
+        country = latest_country(lines)
     stats = product_stats(hist, cfg)
     forecast = weekday_forecast(hist, stats, cfg)
     accuracy = holdout_accuracy(hist, cfg)
     balance = balance_snapshot(hist, cfg)
-    country = latest_country(lines)
     day = anchor(hist) if forecast_day is None else forecast_day
     kpis = assemble_kpis(balance, forecast, accuracy, stats, country, day, cfg)
     return ChainFrames(hist, stats, forecast, accuracy, balance, country, kpis)
