@@ -11,10 +11,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
+def overwrite_table(
+    df: DataFrame,
+    name: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> DataFrame:
     """Replace a catalog table's rows and schema, creating its database if needed.
 
-    ``name`` may be qualified as ``db.table``. Returns the table as a DataFrame.
+    ``name`` may be qualified as ``db.table``. ``bucket_by`` = (buckets, column)
+    stores the rows hash-bucketed on that column, so later aggregates and joins
+    on it read co-partitioned data without a shuffle. Returns the table as a
+    DataFrame.
     """
     spark = df.sparkSession
     if "." in name:
@@ -22,6 +31,8 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by
     writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
     writer.saveAsTable(name)
     return spark.table(name)
 
