@@ -1,8 +1,12 @@
 """Column expressions shared by the operators, all built from Spark's own functions."""
 
 from shelfwatch.functions.columns import (
+    MONEY_SCALE,
     bounded_broadcast,
     clip,
+    exact_mean,
+    exact_sum,
+    money_units,
     file_date,
     keyed_unit,
     lower_quantile,
@@ -13,8 +17,12 @@ from shelfwatch.functions.columns import (
 )
 
 __all__ = [
+    "MONEY_SCALE",
     "bounded_broadcast",
     "clip",
+    "exact_mean",
+    "exact_sum",
+    "money_units",
     "file_date",
     "keyed_unit",
     "lower_quantile",

@@ -54,6 +54,27 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     return F.floor(_col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
 
 
+# Money is summed in whole millionths of a pound: each value is rounded once to
+# that unit, the sum is an exact integer and the result is divided once. Sums
+# are then the same whatever the order of addition, partitioning or engine.
+MONEY_SCALE = 1_000_000.0
+
+
+def money_units(c: Column | str) -> Column:
+    """A money value as a whole number of millionths (round half up)."""
+    return F.floor(_col(c) * F.lit(MONEY_SCALE) + F.lit(0.5)).cast("bigint")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of money values, exact to a millionth and independent of row order."""
+    return F.sum(money_units(c)).cast("double") / F.lit(MONEY_SCALE)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of money values from the exact sum and the count of non-NULL values."""
+    return exact_sum(c) / F.count(_col(c))
+
+
 def clip(c: Column | str, low: float, high: float) -> Column:
     """Clip into [low, high]; a NULL input stays NULL."""
     x = _col(c)

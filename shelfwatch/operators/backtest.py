@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import clip, lower_quantile
+from shelfwatch.functions import clip, exact_sum, lower_quantile
 from shelfwatch.operators.forecast import anchor
-from shelfwatch.operators.history import DAILY_HISTORY_SQL
+from shelfwatch.operators.history import DAILY_HISTORY_SQL, exact_sum_sql
 
 
 def _scored_rows(
@@ -78,9 +78,9 @@ def holdout_predictions(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) ->
 def _accuracy(scored: DataFrame, keys: list[str], cfg: OosConfig) -> DataFrame:
     lo, hi = cfg.bias_clip
     sums = scored.groupBy(*keys).agg(
-        F.sum("abs_err").alias("sum_abs_err"),
-        F.sum("actual").alias("sum_actual"),
-        F.sum("forecast").alias("sum_forecast"),
+        exact_sum("abs_err").alias("sum_abs_err"),
+        exact_sum("actual").alias("sum_actual"),
+        exact_sum("forecast").alias("sum_forecast"),
         F.count(F.lit(1)).alias("test_days"),
     )
     wape = F.when(F.col("sum_actual") > 0, F.col("sum_abs_err") / F.col("sum_actual"))
@@ -150,13 +150,13 @@ scored AS (
 """
 
 
-ACCURACY_SELECT_SQL = """
-  SUM(abs_err) AS sum_abs_err, SUM(actual) AS sum_actual, SUM(forecast) AS sum_forecast,
+_ERR, _ACT, _FC = exact_sum_sql("abs_err"), exact_sum_sql("actual"), exact_sum_sql("forecast")
+ACCURACY_SELECT_SQL = f"""
+  {_ERR} AS sum_abs_err, {_ACT} AS sum_actual, {_FC} AS sum_forecast,
   COUNT(*) AS test_days,
-  CASE WHEN SUM(actual) > 0 THEN SUM(abs_err) / SUM(actual) END AS wape,
-  CASE WHEN SUM(forecast) > 0 THEN SUM(actual) / SUM(forecast) ELSE 1.0 END AS bias_raw,
-  GREATEST(0.5, LEAST(3.0, CASE WHEN SUM(forecast) > 0 THEN SUM(actual) / SUM(forecast) ELSE 1.0 END))
-    AS bias_correction
+  CASE WHEN {_ACT} > 0 THEN ({_ERR}) / ({_ACT}) END AS wape,
+  CASE WHEN {_FC} > 0 THEN ({_ACT}) / ({_FC}) ELSE 1.0 END AS bias_raw,
+  GREATEST(0.5, LEAST(3.0, CASE WHEN {_FC} > 0 THEN ({_ACT}) / ({_FC}) ELSE 1.0 END)) AS bias_correction
 """
 
 HOLDOUT_PREDICTIONS_SQL = f"""

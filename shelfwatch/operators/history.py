@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import file_date, normalize_code, utc_date
+from shelfwatch.functions import exact_sum, file_date, normalize_code, utc_date
 
 # The eight fields of a daily sales file, in file order.
 SALES_FIELDS = [
@@ -78,7 +78,7 @@ def daily_history(lines: DataFrame) -> DataFrame:
     return (
         clean_sales_lines(lines)
         .groupBy("StockCode", "tbl_dt")
-        .agg(F.sum("line_revenue").alias("daily_sales"))
+        .agg(exact_sum("line_revenue").alias("daily_sales"))
     )
 
 
@@ -177,7 +177,7 @@ def daily_facts(lines: DataFrame) -> DataFrame:
         .filter(has_code(F.col("StockCode")))
         .groupBy("StockCode", "tbl_dt")
         .agg(
-            F.sum("_revenue").alias("daily_sales"),
+            exact_sum("_revenue").alias("daily_sales"),
             F.count_if("_valid").alias("n_valid"),
             F.max("_candidate").alias("latest"),
         )
@@ -207,6 +207,13 @@ def combined_daily_history(typed_lines: DataFrame, parsed_lines: DataFrame) -> D
 
 CODE_SQL = "upper(trim(StockCode, ' '))"
 UTC_DAY_SQL = "CAST(timezone('UTC', InvoiceDate) AS DATE)"
+
+
+def exact_sum_sql(x: str) -> str:
+    """SQL of :func:`shelfwatch.functions.exact_sum`: whole millionths summed, divided once."""
+    return f"CAST(SUM(CAST(FLOOR(({x}) * 1000000.0 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000.0"
+
+
 VALID_LINE_SQL = f"Quantity > 0 AND UnitPrice > 0 AND StockCode IS NOT NULL AND trim(StockCode, ' ') <> ''"
 
 CLEAN_SALES_LINES_SQL = f"""
@@ -219,7 +226,7 @@ WHERE {VALID_LINE_SQL}
 
 DAILY_HISTORY_SQL = f"""
 SELECT {CODE_SQL} AS StockCode, {UTC_DAY_SQL} AS tbl_dt,
-       CAST(SUM(Quantity * UnitPrice) AS DOUBLE) AS daily_sales
+       {exact_sum_sql("CAST(Quantity AS DOUBLE) * UnitPrice")} AS daily_sales
 FROM invoice_lines
 WHERE {VALID_LINE_SQL}
 GROUP BY 1, 2

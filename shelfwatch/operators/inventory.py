@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import keyed_unit, normalize_code, round_half_up
+from shelfwatch.functions import exact_sum, keyed_unit, normalize_code, round_half_up
 from shelfwatch.operators.backtest import accuracy_ctes_sql
 from shelfwatch.operators.forecast import FORECAST_CTES_SQL, anchor, forecast_for_date
-from shelfwatch.operators.history import DAILY_HISTORY_SQL, LATEST_COUNTRY_SQL
+from shelfwatch.operators.history import DAILY_HISTORY_SQL, LATEST_COUNTRY_SQL, exact_sum_sql
 
 KPI_COLUMNS = [
     "stock_code",
@@ -39,7 +39,7 @@ def recent_sales(
     return (
         history.filter(F.col("tbl_dt") >= since)
         .groupBy(*scope, "StockCode")
-        .agg(F.sum("daily_sales").alias("recent_sum"))
+        .agg(exact_sum("daily_sales").alias("recent_sum"))
     )
 
 
@@ -168,13 +168,15 @@ COVER_SQL = "(0.3 + 1.2 * (CAST(('0x' || substr(md5('42:' || StockCode), 1, 8))
 
 RECENT_SALES_SQL = f"""
 WITH history AS ({DAILY_HISTORY_SQL}), m AS (SELECT MAX(tbl_dt) AS m FROM history)
-SELECT StockCode, SUM(daily_sales) AS recent_sum FROM history, m WHERE tbl_dt >= m.m - 2 GROUP BY StockCode
+SELECT StockCode, {exact_sum_sql("daily_sales")} AS recent_sum FROM history, m WHERE tbl_dt >= m.m - 2
+GROUP BY StockCode
 """
 
 BALANCE_CTE_SQL = f"""
 balance AS (
   SELECT StockCode, recent_sum * {COVER_SQL} AS current_balance, m.m AS observation_date
-  FROM (SELECT StockCode, SUM(daily_sales) AS recent_sum FROM history, m WHERE tbl_dt >= m.m - 2 GROUP BY 1), m
+  FROM (SELECT StockCode, {exact_sum_sql("daily_sales")} AS recent_sum FROM history, m
+        WHERE tbl_dt >= m.m - 2 GROUP BY 1), m
 )
 """
 

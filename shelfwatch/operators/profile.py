@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import lower_quantile
-from shelfwatch.operators.history import DAILY_HISTORY_SQL
+from shelfwatch.functions import exact_mean, lower_quantile
+from shelfwatch.operators.history import DAILY_HISTORY_SQL, exact_sum_sql
 
 
 def tier_of(mean_sales: Column, cfg: OosConfig = DEFAULT_CONFIG) -> Column:
@@ -28,7 +28,7 @@ def product_stats(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tu
     return (
         history.groupBy(*scope, "StockCode")
         .agg(
-            F.avg("daily_sales").alias("avg_daily_sales"),
+            exact_mean("daily_sales").alias("avg_daily_sales"),
             lower_quantile("daily_sales", 0.5).alias("median_daily_sales"),
             F.stddev_samp("daily_sales").alias("stddev_daily_sales"),
             F.min("tbl_dt").alias("first_seen_dt"),
@@ -81,16 +81,18 @@ def stale_products(stats: DataFrame, recent: DataFrame, anchor: Column) -> DataF
 
 # Reference SQL (DuckDB dialect) over a view named invoice_lines.
 
+MEAN_SQL = f"({exact_sum_sql('daily_sales')} / COUNT(daily_sales))"
+
 PRODUCT_STATS_SQL = f"""
 WITH history AS ({DAILY_HISTORY_SQL})
 SELECT StockCode,
-       AVG(daily_sales) AS avg_daily_sales,
+       {MEAN_SQL} AS avg_daily_sales,
        quantile_disc(daily_sales, 0.5) AS median_daily_sales,
        STDDEV_SAMP(daily_sales) AS stddev_daily_sales,
        MIN(tbl_dt) AS first_seen_dt,
        MAX(tbl_dt) AS last_seen_dt,
        COUNT(*) AS active_days,
-       CASE WHEN AVG(daily_sales) >= 30 THEN 'T1' WHEN AVG(daily_sales) >= 8 THEN 'T2' ELSE 'T3' END AS tier
+       CASE WHEN {MEAN_SQL} >= 30 THEN 'T1' WHEN {MEAN_SQL} >= 8 THEN 'T2' ELSE 'T3' END AS tier
 FROM history
 GROUP BY StockCode
 """

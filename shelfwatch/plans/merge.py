@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions import exact_sum
 from shelfwatch.operators.history import clean_sales_lines
 
 LINES_SCHEMA = "StockCode string, line_revenue double, batch string, tbl_dt date"
@@ -76,7 +77,7 @@ def apply_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
         recomputed = (
             all_lines.join(F.broadcast(touched), all_lines["tbl_dt"].eqNullSafe(touched["tbl_dt"]), "left_semi")
             .groupBy("StockCode", "tbl_dt")
-            .agg(F.sum("line_revenue").alias("daily_sales"))
+            .agg(exact_sum("line_revenue").alias("daily_sales"))
         )
         recomputed.write.mode("overwrite").partitionBy("tbl_dt").parquet(store.history)
         fresh.select("file_name").distinct().write.mode("append").parquet(store.processed)
