@@ -23,7 +23,7 @@ from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.operators.backtest import holdout_accuracy
 from shelfwatch.operators.forecast import anchor, weekday_forecast
 from shelfwatch.operators.history import country_from_facts, daily_facts, history_from_facts, latest_country
-from shelfwatch.sources.paths import work_root
+from shelfwatch.sources.paths import new_work_dir
 from shelfwatch.operators.inventory import assemble_kpis, balance_from_counts, balance_snapshot
 from shelfwatch.operators.profile import product_stats
 
@@ -41,20 +41,33 @@ class ChainFrames:
     kpis: DataFrame
 
 
+WORK_DATABASE = "shelfwatch_work"
+
+
 def product_facts(lines: DataFrame) -> DataFrame:
-    """The per (product, day) facts of the raw lines, hash partitioned by product and
-    checkpointed to the session's checkpoint directory.
+    """The per (product, day) facts of the raw lines, stored bucketed by product.
 
     The raw table is read once; every later step reads this much smaller
-    frame, which already sits in product partitions, so the per-product windows,
-    aggregates and joins of the chain need no further shuffle of it. The
-    checkpoint also cuts the lineage, so a lost executor never sends the chain
-    back to the raw files.
+    table. It is written as an external table bucketed on StockCode under the
+    session's checkpoint directory, so reads know its product partitioning and
+    the per-product windows and aggregates of the chain need no further
+    shuffle. Writing it also cuts the lineage: a lost executor never sends the
+    chain back to the raw files.
     """
     spark = lines.sparkSession
-    work_root(spark)
+    location = new_work_dir(spark, "facts")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return daily_facts(lines).repartition(n, "StockCode").checkpoint(eager=True)
+    name = f"{WORK_DATABASE}.facts_{location.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
+    (
+        daily_facts(lines)
+        .write.bucketBy(n, "StockCode")
+        .sortBy("StockCode")
+        .option("path", location)
+        .format("parquet")
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
 def build_chain(
