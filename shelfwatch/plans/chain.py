@@ -61,8 +61,9 @@ def product_facts(lines: DataFrame) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
     (
         daily_facts(lines)
+        # Rows of one bucket in one task: one file per bucket.
+        .repartition(n, "StockCode")
         .write.bucketBy(n, "StockCode")
-        .sortBy("StockCode")
         .option("path", location)
         .format("parquet")
         .saveAsTable(name)
