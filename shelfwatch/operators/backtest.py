@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.functions import clip, exact_sum, lower_quantile
 from shelfwatch.operators.forecast import anchor
+from shelfwatch.operators.ranking import order_statistics
 from shelfwatch.operators.history import DAILY_HISTORY_SQL, exact_sum_sql
 
 
@@ -118,13 +119,21 @@ def rolling_holdout_backtest(history: DataFrame, n_origins: int = 8, cfg: OosCon
 
 
 def backtest_headline(accuracy: DataFrame) -> DataFrame:
-    """One row: lower median of non-null WAPE, share strictly below 0.5, products scored."""
+    """One row: lower median of non-null WAPE, share strictly below 0.5, products scored.
+
+    The median is the ceil(k/2)-th smallest WAPE, found as an order statistic
+    over range partitions rather than by merging every value in one task.
+    """
     scored = F.col("wape").isNotNull()
-    return accuracy.agg(
-        lower_quantile("wape", 0.5).alias("median_wape"),
+    median = order_statistics(accuracy, "wape", [], {"median_wape": F.ceil(F.col("_n") / 2)}).select("median_wape")
+    totals = accuracy.agg(
         F.avg(F.when(scored, (F.col("wape") < 0.5).cast("double"))).alias("pct_wape_under_50"),
         F.count(F.lit(1)).alias("n_products"),
     )
+    # Both sides hold at most one row; with no scored product the median is NULL.
+    return totals.join(F.broadcast(median), how="left", on=F.lit(True)).select(
+        "median_wape", "pct_wape_under_50", "n_products"
+    )
 
 
 # Reference SQL (DuckDB dialect) over a view named invoice_lines. The scored
