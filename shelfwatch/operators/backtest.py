@@ -93,9 +93,15 @@ def _accuracy(scored: DataFrame, keys: list[str], cfg: OosConfig) -> DataFrame:
     )
 
 
-def holdout_accuracy(history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Per product with a test row: error sums, test days, WAPE and clipped bias correction."""
-    m = F.col("_m") if scope else anchor(history)
+def holdout_accuracy(
+    history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = (), m: Column | None = None
+) -> DataFrame:
+    """Per product with a test row: error sums, test days, WAPE and clipped bias correction.
+
+    ``m`` may pass M in as a known column; by default it is derived from the history.
+    """
+    if m is None:
+        m = F.col("_m") if scope else anchor(history)
     scored = _scored_rows(history, m, 1, cfg, scope)
     return _accuracy(scored, [*scope, "StockCode"], cfg).select(
         *scope, "StockCode", "sum_abs_err", "sum_actual", "sum_forecast", "test_days", "wape", "bias_raw", "bias_correction"

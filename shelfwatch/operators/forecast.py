@@ -146,7 +146,11 @@ def weekday_grid(stats: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
 
 
 def weekday_forecast(
-    history: DataFrame, stats: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()
+    history: DataFrame,
+    stats: DataFrame,
+    cfg: OosConfig = DEFAULT_CONFIG,
+    scope: tuple[str, ...] = (),
+    m: Column | None = None,
 ) -> DataFrame:
     """Seven forecast rows per product, dow 1 (Sunday) to 7 (Saturday).
 
@@ -154,8 +158,10 @@ def weekday_forecast(
     coalesce(month_factor, 1)). The factors read the winsorized history; the
     tier comes from the uncapped profile. With a ``scope`` the history carries
     the scope columns and each scope's M (see :func:`with_scope_anchor`).
+    ``m`` may pass M in as a column already known; by default it is a scalar
+    subquery over the history.
     """
-    m = anchor_for(history, scope)
+    m = anchor_for(history, scope) if m is None else m
     keys = [*scope, "StockCode"]
     capped = winsorize(history, cfg.winsor_pct, scope)
     dow_medians = (

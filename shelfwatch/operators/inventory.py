@@ -49,7 +49,11 @@ def keyed_cover(code: Column, cfg: OosConfig = DEFAULT_CONFIG) -> Column:
 
 
 def balance_snapshot(
-    history: DataFrame, cfg: OosConfig = DEFAULT_CONFIG, cover: Column | None = None, scope: tuple[str, ...] = ()
+    history: DataFrame,
+    cfg: OosConfig = DEFAULT_CONFIG,
+    cover: Column | None = None,
+    scope: tuple[str, ...] = (),
+    m: Column | None = None,
 ) -> DataFrame:
     """Stand-in balance per recently sold product: recent sales x cover, dated M.
 
@@ -63,7 +67,7 @@ def balance_snapshot(
         m = F.col("_m")
         recent = recent_sales(history, m, cfg, (*scope, "_m"))
     else:
-        m = anchor(history)
+        m = anchor(history) if m is None else m
         recent = recent_sales(history, m, cfg)
     return recent.select(
         *scope,

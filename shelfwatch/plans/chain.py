@@ -18,10 +18,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.operators.backtest import holdout_accuracy
-from shelfwatch.operators.forecast import anchor, weekday_forecast
+from shelfwatch.operators.forecast import weekday_forecast
 from shelfwatch.operators.history import country_from_facts, daily_facts, history_from_facts, latest_country
 from shelfwatch.sources.paths import new_work_dir
 from shelfwatch.operators.inventory import assemble_kpis, balance_from_counts, balance_snapshot
@@ -71,6 +72,17 @@ def product_facts(lines: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def anchor_literal(history: DataFrame) -> Column:
+    """M of a stored history as a literal date (NULL for an empty history).
+
+    One tiny aggregate over the stored table, run once per chain, instead of a
+    scalar subquery in every step; as a literal it also lets the date filters
+    of the windows reach the scan.
+    """
+    value = history.agg(F.max("tbl_dt")).first()[0]
+    return F.lit(value).cast("date")
+
+
 def build_chain(
     lines: DataFrame,
     cfg: OosConfig = DEFAULT_CONFIG,
@@ -89,11 +101,12 @@ def build_chain(
     else:
         hist = history
         country = latest_country(lines)
+    m = anchor_literal(hist)
     stats = product_stats(hist, cfg)
-    forecast = weekday_forecast(hist, stats, cfg)
-    accuracy = holdout_accuracy(hist, cfg)
-    balance = balance_snapshot(hist, cfg)
-    day = anchor(hist) if forecast_day is None else forecast_day
+    forecast = weekday_forecast(hist, stats, cfg, m=m)
+    accuracy = holdout_accuracy(hist, cfg, m=m)
+    balance = balance_snapshot(hist, cfg, m=m)
+    day = m if forecast_day is None else forecast_day
     kpis = assemble_kpis(balance, forecast, accuracy, stats, country, day, cfg)
     return ChainFrames(hist, stats, forecast, accuracy, balance, country, kpis)
 
@@ -115,7 +128,7 @@ def supplied_balance_kpis(
     0, bias 1 and NULL tier, WAPE and country.
     """
     chain = build_chain(lines, cfg, forecast_day)
-    day = anchor(chain.history) if forecast_day is None else forecast_day
+    day = anchor_literal(chain.history) if forecast_day is None else forecast_day
     counted = balance_from_counts(counts)
     balance = counted.filter(counted["observation_date"] == day).select(
         "StockCode", "current_balance", "observation_date"
