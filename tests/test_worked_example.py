@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from compare import rows_match
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import backtest, forecast, inventory, profile
 from shelfwatch.operators.inventory import kpi_rules
@@ -212,3 +213,22 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     ok, msg = rows_match(one, many, rel=1e-12)
     assert ok, msg
     assert len(jobs.oos_kpis(spark, f"{data_root}/sf0.001").collect()) == len(one)
+
+
+def test_holdout_split(spark, example):
+    train, test = backtest.holdout_split(example)
+    assert sorted((r.StockCode, str(r.tbl_dt)) for r in test.collect()) == [("A", "2024-01-15"), ("B", "2024-01-15")]
+    assert train.count() == 3
+
+
+def test_batch_append_with_lineage(spark, scratch):
+    from shelfwatch.streaming.ingest import add_lineage, append_partitioned
+
+    day = D(2024, 1, 15)
+    rows = spark.createDataFrame([line("A1", day), line("B2", None)], LINE_SCHEMA).drop("file_name")
+    staged = add_lineage(rows, F.lit("online_retail_2024-01-15_f000.csv"))
+    append_partitioned(staged, f"{scratch}/sales")
+    append_partitioned(staged, f"{scratch}/sales")
+    back = spark.read.option("mergeSchema", "true").parquet(f"{scratch}/sales")
+    assert back.count() == 4
+    assert {str(r.tbl_dt) for r in back.select("tbl_dt").collect()} == {"2024-01-15", "None"}
