@@ -8,6 +8,7 @@ of a whole batch at once, so no Python string is made per word or document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,11 @@ SPACES = [9, 10, 11, 12, 13, 32]
 _RNG = np.random.default_rng(20240229)
 _BYTE_VALUE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[SPACES] = False
+# Bytes that belong to words: all but white space, or only letters, digits and all beyond ASCII.
+ANY_MARK = np.ones(256, dtype=bool)
+ANY_MARK[SPACES] = False
+LETTERS = np.arange(256) >= 128
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _RADIX = 0x9E3779B97F4A7C15
 _RADIX_INVERSE = pow(_RADIX, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -54,42 +58,55 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _hash_block(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    word = _IS_WORD[data]
-    before = np.empty(len(data), dtype=bool)
-    before[0] = False
-    before[1:] = word[:-1]
-    before[starts[starts < len(data)]] = False  # a word never runs on into the next text
-    begin = np.flatnonzero(word & ~before)
-    after = np.empty(len(data), dtype=bool)
-    after[-1] = False
-    after[:-1] = word[1:] & before[1:]
-    end = np.flatnonzero(word & ~after) + 1
+class Block(NamedTuple):
+    """The words of a stretch of whole texts, rows ``first`` to ``stop`` - 1 of a batch."""
+
+    first: int
+    stop: int
+    data: np.ndarray  # the bytes of the texts, end to end
+    hashes: np.ndarray  # one per word
+    at: np.ndarray  # where each text's words start in hashes, and their number at the end
+    begin: np.ndarray  # each word's first byte in data
+    end: np.ndarray  # and the byte after its last
+
+
+def _hash_block(first: int, stop: int, data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> Block:
+    if not len(data):
+        none = np.zeros(0, dtype=np.int64)
+        return Block(first, stop, data, none.astype(U64), np.zeros(len(starts), dtype=np.int64), none, none)
+    word = kind[data]
+    joined = np.empty(len(data), dtype=bool)  # whether a byte goes on with the word before it
+    joined[0] = False
+    np.logical_and(word[1:], word[:-1], out=joined[1:])
+    joined[starts[starts < len(data)]] = False  # a word never runs on into the next text
+    begin = np.flatnonzero(word & ~joined)
+    word[:-1] &= ~joined[1:]
+    end = np.flatnonzero(word) + 1
     total = np.zeros(len(data) + 1, dtype=U64)
     np.cumsum(_BYTE_VALUE[data] * _power_table(_RADIX, len(data))[: len(data)], out=total[1:])
     hashes = mix((total[end] - total[begin]) * _power_table(_RADIX_INVERSE, len(data))[begin])
-    return hashes, np.searchsorted(begin, starts), begin, end
+    return Block(first, stop, data, hashes, np.searchsorted(begin, starts), begin, end)
 
 
-def hashed_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts as (first row, end row, word hashes, word offset of each row, word begins, word ends).
-
-    Begins and ends are byte positions counted from the start of the block's first text.
-    """
+def hashed_words(texts: pa.Array, kind: np.ndarray = ANY_MARK) -> Iterator[Block]:
+    """The words of every text, in blocks of about a megabyte."""
     data, at = text_bytes(texts)
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, side="right")) - 1)
-        block = data[at[row] : at[stop]]
-        if len(block):
-            hashes, words_at, begin, end = _hash_block(block, at[row : stop + 1] - at[row])
-        else:
-            none = np.zeros(0, dtype=np.int64)
-            hashes, words_at, begin, end = none.astype(U64), np.zeros(stop - row + 1, dtype=np.int64), none, none
-        yield row, stop, hashes, words_at, begin, end
+        yield _hash_block(row, stop, data[at[row] : at[stop]], at[row : stop + 1] - at[row], kind)
         row = stop
 
 
+def prefix_hashes(block: Block, length: int) -> np.ndarray:
+    """Hash of every word's first ``length`` bytes (of all, if it has fewer)."""
+    total = np.zeros(len(block.begin), dtype=U64)
+    for k in range(length):
+        there = block.begin + k < block.end
+        total[there] += _BYTE_VALUE[block.data[block.begin[there] + k]] * _STEPS[k]
+    return mix(total)
+
+
 _STEPS = _RNG.integers(1, 2**63, 64, dtype=np.uint64) * U64(2) + U64(1)
 
 
@@ -110,17 +127,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]
     A text with fewer words has its whole sequence as one shingle; a text
     without words has none.
     """
-    for first, stop, hashes, at, _, _ in hashed_words(texts):
-        windows = window_hashes(hashes, width)
-        for i in range(stop - first):
-            a, b = at[i], at[i + 1]
+    for block in hashed_words(texts):
+        windows = window_hashes(block.hashes, width)
+        for i in range(block.first, block.stop):
+            a, b = block.at[i - block.first], block.at[i - block.first + 1]
             if b - a >= width:
                 found = np.sort(windows[a : b - width + 1])
                 keep = np.empty(len(found), dtype=bool)
                 keep[0] = True
                 np.not_equal(found[1:], found[:-1], out=keep[1:])
-                yield first + i, found[keep]
+                yield i, found[keep]
             elif b > a:
-                yield first + i, window_hashes(hashes[a:b], int(b - a)) + U64(b - a)
+                yield i, window_hashes(block.hashes[a:b], int(b - a)) + U64(b - a)
             else:
-                yield first + i, np.zeros(0, dtype=U64)
+                yield i, np.zeros(0, dtype=U64)
