@@ -168,21 +168,27 @@ def _difference(pages: pa.Table) -> pa.Table:
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": pa.array(texts, pa.string())})
 
 
+# Hosts that are divided fit in a table of at most this many rows, which is broadcast.
+MOST_DIVIDED = 100_000
+
+
 def main_text(pages: DataFrame, site_rows: int = 2000) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of pages (page_id, url, html).
 
     Blocks are joined by an empty line, in page order, with white space inside
     a block turned into single spaces. A null or empty page has an empty text. A
-    host with more than ``site_rows`` pages is divided by a hash of the path, and
-    pages are paired within each part. Pages without a URL form one host.
+    host with more than ``site_rows`` pages (or a 100,000th of all, if that is
+    more) is divided by a hash of the path, and pages are paired within each part. Pages without a URL form one host.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
     located = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"), path.alias("path"))
-    sizes = located.groupBy("host").agg(F.ceil(F.count("*") / site_rows).alias("parts")).where("parts > 1")
+    sizes = located.groupBy("host").agg(F.count("*").alias("n"))
+    most = F.greatest(F.lit(site_rows), F.col("total") / MOST_DIVIDED)
+    large = sizes.join(sizes.agg(F.sum("n").alias("total"))).select("host", F.ceil(F.col("n") / most).alias("parts")).where("parts > 1")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     return (
-        located.join(sizes, "host", "left")
+        located.join(F.broadcast(large), "host", "left")
         .select("page_id", "url", F.concat_ws(" ", "host", F.pmod(F.xxhash64("path", "page_id"), F.coalesce("parts", F.lit(1)))).alias("site"), "path", "html")
         .mapInArrow(_parse, f"page_id {kinds['page_id']}, url string, site string, path string, lines string, marks string")
         .groupBy("site")
