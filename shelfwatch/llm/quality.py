@@ -9,6 +9,7 @@ therefore seen at any length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -176,6 +177,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000)
     return score_documents(docs, quality_model(docs, labels, sample_rows).score, THRESHOLD)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> DataFrame:
+    """The rows of docs that score at least 0.7."""
+    model = quality_model(docs, labels, sample_rows)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column("text").cast(pa.string())) >= THRESHOLD))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents, learned from labels."""
     return quality_scores(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm.labelled import Adam, best_cut, calibrated, score_documents, training_sample
@@ -57,7 +58,7 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     every text has a word.
     """
     parts, lengths = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
-    for block in hashed_words(texts, LETTERS):
+    for block in hashed_words(pc.utf8_lower(texts), LETTERS):
         n = np.diff(block.at)
         ids = np.zeros((2, len(block.hashes) + 2 * len(n)), dtype=np.int64)
         place = np.arange(len(block.hashes)) + 2 * np.repeat(np.arange(len(n)), n)
@@ -113,7 +114,7 @@ class ConvolutionModel:
 
 def _spans(texts: pa.Array):
     """Stretches of whole texts of about a megabyte."""
-    size = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
     row = 0
     while row < len(texts):
         before = size[row - 1] if row else 0
@@ -123,14 +124,14 @@ def _spans(texts: pa.Array):
 
 
 def _associations(ids: np.ndarray, starts: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """How much likelier a toxic text holds each bucket's words: the log ratio less two standard errors, 0 at least."""
+    """How much likelier a toxic text holds each bucket's words: the log ratio less 1.5 standard errors, 0 at least."""
     text = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(ids)]))
     pairs = np.unique(ids * len(starts) + text)
     bucket, label = pairs // len(starts), y[pairs % len(starts)]
     toxic = np.bincount(bucket[label == 1], minlength=BUCKETS) + 0.5
     clean = np.bincount(bucket[label == 0], minlength=BUCKETS) + 0.5
     ratio = np.log(toxic / (y == 1).sum()) - np.log(clean / (y == 0).sum())
-    return np.clip(ratio - 2.0 * np.sqrt(1 / toxic + 1 / clean), 0, 3).astype(np.float32)
+    return np.clip(ratio - 1.5 * np.sqrt(1 / toxic + 1 / clean), 0, 3).astype(np.float32)
 
 
 def fit_toxicity(texts: pa.Array, y: np.ndarray, size: int = 8, filters: int = 8, epochs: int = 12, seed: int = 5) -> ConvolutionModel:
