@@ -28,6 +28,8 @@ from shelfwatch.llm.words import U64, mix, shingle_sets
 SHINGLE_WORDS = 5
 # Two texts are linked if 100 * intersection >= 80 * union.
 PERCENT = 80
+# A text's sketch has a bit for each stretch of the hash range: whether an odd number of its shared shingles fall there.
+SKETCH_BITS = 1024
 LOW = U64(0xFFFFFFFF)
 
 
@@ -125,8 +127,12 @@ def _searching(table: pa.Table) -> pa.Table:
         at = np.repeat(first[fits] - (np.cumsum(length) - length), length) + np.arange(length.sum())
         return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)], pa.int32()), pa.array(token[at], pa.int64()))
 
+    bit = np.repeat(np.arange(len(first)), count) * SKETCH_BITS + (token & (SKETCH_BITS - 1))
+    odd = np.bincount(bit, minlength=len(first) * SKETCH_BITS).reshape(-1, SKETCH_BITS)[fits] % 2 == 1
+    sketch = np.packbits(odd, axis=1).reshape(-1).view(np.int64)
     return pa.table(
         {
+            "sketch": pa.ListArray.from_arrays(pa.array(np.arange(len(fits) + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(sketch)),
             "key": pa.array(key[first][fits], pa.int64()), "n": pa.array(n[fits], pa.int64()), "own": pa.array(own[fits], pa.int64()),
             "need": pa.array(need[fits], pa.int64()), "prefix": lists(prefix[fits]), "shingles": lists(count[fits]),
         }
@@ -134,7 +140,7 @@ def _searching(table: pa.Table) -> pa.Table:
 
 
 def searching_texts(texts: DataFrame) -> DataFrame:
-    """key, n, own, need, prefix and shingles of every distinct text that shares enough to have a partner."""
+    """sketch, key, n, own, need, prefix and shingles of every distinct text that shares enough to have a partner."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "keys binary, sizes binary, runs binary"
     return (
@@ -143,7 +149,7 @@ def searching_texts(texts: DataFrame) -> DataFrame:
         .groupBy("part")
         .applyInArrow(lambda table: _shared(table, parts), f"part int, origin int, tokens binary, holders binary, {packed}")
         .groupBy("part")
-        .applyInArrow(_searching, "key long, n long, own long, need long, prefix array<long>, shingles array<long>")
+        .applyInArrow(_searching, "sketch array<long>, key long, n long, own long, need long, prefix array<long>, shingles array<long>")
     )
 
 
@@ -163,6 +169,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 _POSSIBLE = f"({PERCENT} + 100) * least(x.n - x.own, y.n - y.own) >= {PERCENT} * (x.n + y.n)"
 
 
+# The sketches differ in no more bits than the sets differ in shared shingles.
+_APART = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+_CLOSE = f"({PERCENT} + 100) * (x.own + y.own + {_APART}) <= (100 - {PERCENT}) * (x.n + y.n)"
+
+
 def _enough(hits: DataFrame) -> DataFrame:
     """Pairs that match in as many prefix shingles as the shorter of their prefixes asks for."""
     return hits.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("a", "b")
@@ -201,10 +212,10 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     # In each list of texts with one shingle, most belong to one group; only the others are compared with all.
     sizes = placed.groupBy("token", "root").agg(F.count("*").alias("held"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("held", "root")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = placed.join(largest.select("token", F.col("top.root").alias("main")), "token")
+    mixed = placed.join(largest.select("token", F.col("top.root").alias("main")), "token").join(texts.select("key", "sketch"), "key")
     rest = (
         mixed.where("root != main").alias("x")
-        .join(mixed.alias("y"), (F.expr("x.token = y.token AND x.root != y.root AND (y.root = y.main OR x.key < y.key)")) & F.expr(_POSSIBLE))
+        .join(mixed.alias("y"), (F.expr("x.token = y.token AND x.root != y.root AND (y.root = y.main OR x.key < y.key)")) & F.expr(_POSSIBLE) & F.expr(_CLOSE))
         .select(F.expr("least(x.key, y.key) AS a"), F.expr("greatest(x.key, y.key) AS b"), F.expr("least(x.need, y.need) AS need"))
     )
     more = saved(_similar(_enough(rest), texts), "other-links")
