@@ -1,12 +1,11 @@
 """Column expressions shared by the operators, all built from Spark's own functions."""
 
 from shelfwatch.functions.columns import (
-    MONEY_SCALE,
     bounded_broadcast,
     clip,
     exact_mean,
+    exact_money,
     exact_sum,
-    money_units,
     file_date,
     keyed_unit,
     lower_quantile,
@@ -17,12 +16,11 @@ from shelfwatch.functions.columns import (
 )
 
 __all__ = [
-    "MONEY_SCALE",
     "bounded_broadcast",
     "clip",
     "exact_mean",
+    "exact_money",
     "exact_sum",
-    "money_units",
     "file_date",
     "keyed_unit",
     "lower_quantile",

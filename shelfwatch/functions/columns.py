@@ -45,29 +45,18 @@ def lower_quantile(column: str, q: float) -> Column:
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:
-    """Round half up as floor(x x 10^d + 0.5) / 10^d, in double arithmetic.
-
-    The explicit formula gives the same bits on every engine, unlike
-    ``round``, whose handling of values such as 1.005 depends on the engine.
-    """
-    scale = float(10**digits)
-    return F.floor(_col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
-
-
-# Money is summed in whole millionths of a pound: each value is rounded once to
-# that unit, the sum is an exact integer and the result is divided once. Sums
-# are then the same whatever the order of addition, partitioning or engine.
-MONEY_SCALE = 1_000_000.0
+    """Round half up on the decimal digits of the value, so that 0.5025 gives 0.503."""
+    return F.round(_col(c).cast("double"), digits)
 
 
-def money_units(c: Column | str) -> Column:
-    """A money value as a whole number of millionths (round half up)."""
-    return F.floor(_col(c) * F.lit(MONEY_SCALE) + F.lit(0.5)).cast("bigint")
+def exact_money(c: Column | str) -> Column:
+    """A money value as a decimal with 12 places, whose sums don't depend on row order."""
+    return _col(c).cast("decimal(28,12)")
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of money values, exact to a millionth and independent of row order."""
-    return F.sum(money_units(c)).cast("double") / F.lit(MONEY_SCALE)
+    """Sum of money values, exact to 12 places and below 10^26, as a double."""
+    return F.sum(exact_money(c)).cast("double")
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import MONEY_SCALE, clip, lower_quantile, money_units
+from shelfwatch.functions import clip, exact_money, lower_quantile
 from shelfwatch.operators.history import DAILY_HISTORY_SQL
 from shelfwatch.operators.profile import PRODUCT_STATS_SQL
 
@@ -83,19 +83,18 @@ def trend_projection(
     get no row; the plain sums aggregate map-side.
     """
     x = F.datediff(m, F.col("tbl_dt")).cast("bigint")
-    y = money_units("daily_sales")
+    y = exact_money("daily_sales")
     window_rows = capped.filter(
         F.col("tbl_dt").isNotNull() & (F.col("tbl_dt") >= F.date_sub(m, cfg.trend_window_days))
     ).select(*scope, "StockCode", x.alias("x"), y.alias("y"))
-    # Integer sums (days and millionths) are exact, so the fit does not depend
-    # on the order rows are added in.
-    scale = F.lit(MONEY_SCALE)
+    # Integer and decimal sums are exact, so the fit does not depend on the
+    # order rows are added in.
     sums = window_rows.groupBy(*scope, "StockCode").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.sum("x").alias("sx"),
-        (F.sum("y").cast("double") / scale).alias("sy"),
+        F.sum("y").cast("double").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        (F.sum(F.col("x") * F.col("y")).cast("double") / scale).alias("sxy"),
+        F.sum(F.col("x").cast("decimal(6,0)") * F.col("y")).cast("double").alias("sxy"),
     )
     numerator = F.col("sy") * F.col("sxx") - F.col("sx") * F.col("sxy")
     denominator = F.col("n_days") * F.col("sxx") - F.col("sx") * F.col("sx")
@@ -230,11 +229,11 @@ TREND_CTE_SQL = """
 trend AS (
   SELECT StockCode, n AS n_days, (sy * sxx - sx * sxy) / (n * sxx - sx * sx) AS projected_today
   FROM (
-    SELECT StockCode, COUNT(*) AS n, SUM(x) AS sx, CAST(SUM(y) AS DOUBLE) / 1000000.0 AS sy, SUM(x * x) AS sxx,
-           CAST(SUM(x * y) AS DOUBLE) / 1000000.0 AS sxy
+    SELECT StockCode, COUNT(*) AS n, SUM(x) AS sx, CAST(SUM(y) AS DOUBLE) AS sy, SUM(x * x) AS sxx,
+           CAST(SUM(CAST(x AS DECIMAL(6, 0)) * y) AS DOUBLE) AS sxy
     FROM (
       SELECT StockCode, CAST(m.m - tbl_dt AS BIGINT) AS x,
-             CAST(FLOOR(daily_sales * 1000000.0 + 0.5) AS BIGINT) AS y
+             CAST(CAST(daily_sales AS VARCHAR) AS DECIMAL(28, 12)) AS y
       FROM capped, m WHERE tbl_dt IS NOT NULL AND tbl_dt >= m.m - 45
     ) GROUP BY StockCode
   ) WHERE n >= 2

@@ -209,9 +209,14 @@ CODE_SQL = "upper(trim(StockCode, ' '))"
 UTC_DAY_SQL = "CAST(timezone('UTC', InvoiceDate) AS DATE)"
 
 
+def exact_money_sql(x: str) -> str:
+    """SQL of :func:`shelfwatch.functions.exact_money`; by way of text, as only that keeps every digit."""
+    return f"CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(28, 12))"
+
+
 def exact_sum_sql(x: str) -> str:
-    """SQL of :func:`shelfwatch.functions.exact_sum`: whole millionths summed, divided once."""
-    return f"CAST(SUM(CAST(FLOOR(({x}) * 1000000.0 + 0.5) AS BIGINT)) AS DOUBLE) / 1000000.0"
+    """SQL of :func:`shelfwatch.functions.exact_sum`."""
+    return f"CAST(SUM({exact_money_sql(x)}) AS DOUBLE)"
 
 
 VALID_LINE_SQL = f"Quantity > 0 AND UnitPrice > 0 AND StockCode IS NOT NULL AND trim(StockCode, ' ') <> ''"

@@ -247,7 +247,7 @@ WITH {KPI_CTES_SQL}
 SELECT COUNT(*) AS n_products,
        COUNT(*) FILTER (WHERE is_oos) AS n_oos,
        CASE WHEN COUNT(*) > 0
-            THEN FLOOR(CAST(COUNT(*) FILTER (WHERE is_oos) AS DOUBLE) / COUNT(*) * 1000.0 + 0.5) / 1000.0 END
+            THEN CAST(ROUND(CAST(CAST(CAST(COUNT(*) FILTER (WHERE is_oos) AS DOUBLE) / COUNT(*) AS VARCHAR) AS DECIMAL(38, 20)), 3) AS DOUBLE) END
          AS oos_rate,
        CAST(SUM(reorder_qty) AS BIGINT) AS total_reorder_qty
 FROM kpis

@@ -50,8 +50,9 @@ CSV_OPTIONS = {
 # character) keeps the quoted empty string from being turned into NULL too.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
-# One field of a CSV line, anchored at the start of the line or a comma.
-_FIELD = r'(^|,)("([^"]|"")*"|[^,]*)'
+# One field of a CSV line and the comma before it. Possessive quantifiers keep
+# long quoted fields from exhausting the stack.
+_FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def parse_integer(text: Column) -> Column:
@@ -80,7 +81,7 @@ def type_sales_fields(text_fields: DataFrame) -> DataFrame:
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields of a CSV line, quoted commas not counted."""
-    return F.size(F.regexp_extract_all(line, F.lit(_FIELD), 0))
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
 
 
 def split_fields(line: Column) -> Column:
