@@ -2,16 +2,16 @@
 
 Layout under ``root``:
 
-* ``lines/batch=<key>/tbl_dt=<d>``: the valid lines received, one folder per
-  batch of files and day, the key being a digest of the batch's file names;
-* ``history/tbl_dt=<d>``: the daily history, one folder per day;
-* ``processed/``: names of the files applied.
-
-A batch first overwrites its own line folder (so applying it again, even
-after a crash half way, changes nothing), then recomputes only the days its lines touch, late days
-included, from all lines received for those days, and overwrites just those
-day folders with dynamic partition overwrite. Days the batch does not touch
-keep their files. Finally the batch's file names are recorded.
+* ``totals/batch=<n>/tbl_dt=<d>``: the product-days that batch n changed, each
+  with its total over all valid lines received up to then;
+* ``files/batch=<n>``: names of the files in batch n;
+* ``commits/``: one row per finished batch.
+
+The history holds each product-day's total from the latest finished batch that
+changed it. A batch counts only once its commit row is written, as the last
+step, so a run that stopped half way leaves nothing behind: the next run takes
+the same number and overwrites what was left. Batches are applied by one run at
+a time.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import exact_sum
+from shelfwatch.functions import exact_money
 from shelfwatch.operators.history import clean_sales_lines
+from shelfwatch.sources.paths import work_root
 
-LINES_SCHEMA = "StockCode string, line_revenue double, batch string, tbl_dt date"
-HISTORY_SCHEMA = "StockCode string, daily_sales double, tbl_dt date"
+# Totals stay decimals, so adding a batch gives the same sum as one pass over all lines.
+TOTALS_SCHEMA = "StockCode string, total decimal(38,12), batch bigint, tbl_dt date"
 
 
 @dataclass(frozen=True)
@@ -33,16 +34,16 @@ class HistoryStore:
     root: str
 
     @property
-    def lines(self) -> str:
-        return f"{self.root}/lines"
+    def totals(self) -> str:
+        return f"{self.root}/totals"
 
     @property
-    def history(self) -> str:
-        return f"{self.root}/history"
+    def files(self) -> str:
+        return f"{self.root}/files"
 
     @property
-    def processed(self) -> str:
-        return f"{self.root}/processed"
+    def commits(self) -> str:
+        return f"{self.root}/commits"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -53,41 +54,65 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def last_batch(spark: SparkSession, store: HistoryStore) -> int:
+    """Number of the latest finished batch, 0 if there is none."""
+    return _read_or_empty(spark, store.commits, "batch bigint").agg(F.max("batch")).first()[0] or 0
+
+
 def processed_files(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    return _read_or_empty(spark, store.processed, "file_name string")
+    """Names of the files in finished batches."""
+    files = _read_or_empty(spark, store.files, "file_name string, batch bigint")
+    return files.filter(F.col("batch") <= last_batch(spark, store)).select("file_name")
 
 
-def apply_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame) -> None:
-    """Upsert the history keys touched by a batch of raw lines (with file_name)."""
+def _current(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("StockCode", "tbl_dt").agg(F.max_by("total", "batch").alias("total"))
+
+
+def write_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame) -> int | None:
+    """Write the totals and file names of a batch; return its number, or None if no file is new."""
     fresh = batch_lines.join(processed_files(spark, store), "file_name", "left_anti")
-    clean = clean_sales_lines(fresh).select("StockCode", "line_revenue", "file_name", "tbl_dt")
-    with_dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    previous = {k: spark.conf.get(k, None) for k in with_dynamic}
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        key = fresh.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_set("file_name"))), 256)).first()[0]
-        if key is None:
-            return
-        clean.drop("file_name").write.mode("overwrite").partitionBy("tbl_dt").parquet(f"{store.lines}/batch={key[:16]}")
-        batch_folder = f"{store.lines}/batch={key[:16]}"
-        touched = spark.read.schema("StockCode string, line_revenue double, tbl_dt date").parquet(batch_folder)
-        touched = touched.select("tbl_dt").distinct()
-        all_lines = _read_or_empty(spark, store.lines, LINES_SCHEMA)
-        # Day folders are pruned by the semi join with the (few) touched days.
-        recomputed = (
-            all_lines.join(F.broadcast(touched), all_lines["tbl_dt"].eqNullSafe(touched["tbl_dt"]), "left_semi")
-            .groupBy("StockCode", "tbl_dt")
-            .agg(exact_sum("line_revenue").alias("daily_sales"))
-        )
-        recomputed.write.mode("overwrite").partitionBy("tbl_dt").parquet(store.history)
-        fresh.select("file_name").distinct().write.mode("append").parquet(store.processed)
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    if fresh.isEmpty():
+        return None
+    last = last_batch(spark, store)
+    work_root(spark)
+    received = (
+        clean_sales_lines(fresh)
+        .groupBy("StockCode", "tbl_dt")
+        .agg(F.sum(exact_money("line_revenue")).alias("total"))
+        .checkpoint(eager=True)
+    )
+    # The days touched, at most one value per calendar day, prune the stored totals to their folders.
+    days = [r.tbl_dt for r in received.select("tbl_dt").distinct().collect()]
+    stored = _read_or_empty(spark, store.totals, TOTALS_SCHEMA).filter(
+        (F.col("batch") <= last) & (F.col("tbl_dt").isin([d for d in days if d is not None]) | F.col("tbl_dt").isNull())
+    )
+    both = _current(stored).withColumn("new", F.lit(False)).unionByName(received.withColumn("new", F.lit(True)))
+    changed = (
+        both.groupBy("StockCode", "tbl_dt")
+        .agg(F.sum("total").cast("decimal(38,12)").alias("total"), F.max("new").alias("new"))
+        .filter("new")
+        .drop("new")
+    )
+    whole = {"partitionOverwriteMode": "static"}
+    changed.write.mode("overwrite").options(**whole).partitionBy("tbl_dt").parquet(f"{store.totals}/batch={last + 1}")
+    names = fresh.select("file_name").distinct()
+    names.write.mode("overwrite").options(**whole).parquet(f"{store.files}/batch={last + 1}")
+    return last + 1
+
+
+def commit_batch(spark: SparkSession, store: HistoryStore, batch: int) -> None:
+    """Make a written batch count."""
+    spark.range(batch, batch + 1, 1, 1).toDF("batch").write.mode("append").parquet(store.commits)
+
+
+def apply_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame) -> None:
+    """Upsert the product-days touched by a batch of raw lines (with file_name); known files are skipped."""
+    batch = write_batch(spark, store, batch_lines)
+    if batch is not None:
+        commit_batch(spark, store, batch)
 
 
 def read_history(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    return _read_or_empty(spark, store.history, HISTORY_SCHEMA).select("StockCode", "tbl_dt", "daily_sales")
+    totals = _read_or_empty(spark, store.totals, TOTALS_SCHEMA).filter(F.col("batch") <= last_batch(spark, store))
+    return _current(totals).select("StockCode", "tbl_dt", F.col("total").cast("double").alias("daily_sales"))

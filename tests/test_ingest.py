@@ -1,5 +1,6 @@
 """Incremental ingest of landed files, the streaming history and the incremental merge."""
 
+import datetime as dt
 import os
 
 from compare import rows_match
@@ -83,3 +84,20 @@ def test_incremental_merge_matches_full_history(spark, data_root, scratch):
         merge.apply_batch(spark, store, batch)
     ok, msg = rows_match(merge.read_history(spark, store).collect(), daily_history(lines).collect())
     assert ok, msg
+
+
+def test_merge_after_a_stop_counts_each_file_once(spark, scratch):
+    schema = "file_name string, StockCode string, Quantity int, UnitPrice double, InvoiceDate timestamp"
+    day = dt.datetime(2024, 1, 1, 10)
+    first = [("f1.csv", "A", 2, 5.0, day), ("f1.csv", "N", 1, 1.0, None)]
+    second = [("f2.csv", "A", 1, 5.0, day), ("f2.csv", "B", 1, 3.0, day)]
+    store = merge.HistoryStore(f"{scratch}/store")
+    history = lambda: {(r.StockCode, r.tbl_dt): r.daily_sales for r in merge.read_history(spark, store).collect()}
+    # The run stops after writing its totals and before its commit.
+    merge.write_batch(spark, store, spark.createDataFrame(first, schema))
+    assert history() == {}
+    for _ in range(2):
+        merge.apply_batch(spark, store, spark.createDataFrame(first + second, schema))
+        assert history() == {("A", day.date()): 15.0, ("B", day.date()): 3.0, ("N", None): 1.0}
+    merge.apply_batch(spark, store, spark.createDataFrame([("f3.csv", "N", 1, 2.0, None)], schema))
+    assert history() == {("A", day.date()): 15.0, ("B", day.date()): 3.0, ("N", None): 3.0}
