@@ -23,6 +23,12 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_history(_lines(spark, data_dir))
 
 
+def _stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily history written once, for jobs that read it several times."""
+    paths.work_root(spark)
+    return _history(spark, data_dir).checkpoint()
+
+
 def _chain(spark: SparkSession, data_dir: str) -> chain.ChainFrames:
     return chain.build_chain(_lines(spark, data_dir))
 
@@ -66,7 +72,7 @@ def approx_product_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     m = forecast.anchor(hist)
     return profile.stale_products(profile.product_stats(hist), inventory.recent_sales(hist, m), m)
 
@@ -87,12 +93,12 @@ def weekday_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     return forecast.trend_projection(forecast.winsorize(hist), forecast.anchor(hist))
 
 
 def month_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     return forecast.month_factors(forecast.winsorize(hist), forecast.anchor(hist))
 
 
@@ -109,31 +115,31 @@ def forecast_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.holdout_predictions(_history(spark, data_dir))
+    return backtest.holdout_predictions(_stored_history(spark, data_dir))
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.holdout_accuracy(_history(spark, data_dir))
+    return backtest.holdout_accuracy(_stored_history(spark, data_dir))
 
 
 def backtest_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.backtest_headline(backtest.holdout_accuracy(_history(spark, data_dir)))
+    return backtest.backtest_headline(backtest.holdout_accuracy(_stored_history(spark, data_dir)))
 
 
 def rolling_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.rolling_holdout_backtest(_history(spark, data_dir))
+    return backtest.rolling_holdout_backtest(_stored_history(spark, data_dir))
 
 
 # Balance and KPIs
 
 
 def recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     return inventory.recent_sales(hist, forecast.anchor(hist))
 
 
 def balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.balance_snapshot(_history(spark, data_dir))
+    return inventory.balance_snapshot(_stored_history(spark, data_dir))
 
 
 def balance_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +174,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     return reports.tier_pareto(hist, profile.product_stats(hist))
 
 
@@ -181,20 +187,20 @@ def trend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wape_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.wape_histogram(backtest.holdout_accuracy(_history(spark, data_dir)))
+    return reports.wape_histogram(backtest.holdout_accuracy(_stored_history(spark, data_dir)))
 
 
 def wape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.wape_summary(backtest.holdout_accuracy(_history(spark, data_dir)))
+    return reports.wape_summary(backtest.holdout_accuracy(_stored_history(spark, data_dir)))
 
 
 def wape_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     return reports.wape_by_tier(backtest.holdout_accuracy(hist), profile.product_stats(hist))
 
 
 def worst_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = _history(spark, data_dir)
+    hist = _stored_history(spark, data_dir)
     return reports.worst_forecasts(backtest.holdout_accuracy(hist), profile.product_stats(hist))
 
 
