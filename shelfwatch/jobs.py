@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports
+from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports, stock
 from shelfwatch.plans import backfill, chain, schedule
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
@@ -67,6 +67,10 @@ def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.tier_counts(profile.product_stats(_history(spark, data_dir)))
 
 
+def calibration_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.calibration_anchors(_stored_history(spark, data_dir))
+
+
 def approx_product_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_product_quantiles(_history(spark, data_dir))
 
@@ -146,6 +150,14 @@ def balance_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.balance_from_counts(read_table(spark, data_dir, "stock_counts"))
 
 
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_movements(balance_from_counts(spark, data_dir), _history(spark, data_dir))
+
+
+def count_vs_standin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.count_vs_standin(balance_from_counts(spark, data_dir), _stored_history(spark, data_dir))
+
+
 def oos_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chain(spark, data_dir).kpis
 
@@ -271,6 +283,11 @@ def ingest_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.ingest_run_files(read_table(spark, data_dir, "landing_log"), read_table(spark, data_dir, "run_dates"))
 
 
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [read_table(spark, data_dir, name) for name in ("landing_log", "invoice_lines", "landing_text")]
+    return schedule.landing_reconciliation(*tables)
+
+
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     return reports.analysis_report(lines, chain.build_chain(lines))
@@ -287,5 +304,10 @@ def oos_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.oos_rate_trend(kpi_backfill(spark, data_dir))
 
 
+def oos_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    kpis = kpi_backfill(spark, data_dir).select("run_date", "stock_code", "is_oos")
+    return backfill.oos_transitions(kpis.checkpoint())
+
+
 def kpi_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.kpi_serving_upsert(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))

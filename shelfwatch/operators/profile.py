@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.functions import exact_mean, lower_quantile
 from shelfwatch.operators.history import DAILY_HISTORY_SQL, exact_sum_sql
+from shelfwatch.operators.ranking import order_statistics
 
 
 def tier_of(mean_sales: Column, cfg: OosConfig = DEFAULT_CONFIG) -> Column:
@@ -44,6 +45,20 @@ def tier_counts(stats: DataFrame) -> DataFrame:
     return stats.groupBy("tier").agg(F.count(F.lit(1)).alias("count")).orderBy("tier")
 
 
+# Percentiles of daily sales that thresholds are calibrated from.
+CALIBRATION_PERCENTILES = {"p25": 25, "median": 50, "p75": 75, "p95": 95}
+
+
+def calibration_anchors(history: DataFrame) -> DataFrame:
+    """One row: products, sale days and exact quantiles of daily sales over all products.
+
+    A quantile is the ceil(q x n)-th smallest value, so always an observed one.
+    """
+    picks = {name: F.expr(f"({percent} * _n + 99) div 100") for name, percent in CALIBRATION_PERCENTILES.items()}
+    size = history.agg(F.count_distinct("StockCode").alias("n_products"), F.count_distinct("tbl_dt").alias("n_days"))
+    return size.crossJoin(order_statistics(history, "daily_sales", [], picks).drop("_n"))
+
+
 def approx_product_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 95th percentile of each product's daily sales.
 
@@ -111,3 +126,11 @@ SELECT s.StockCode, s.tier, s.last_seen_dt, CAST(m.m - s.last_seen_dt AS INTEGER
 FROM stats s, m
 WHERE s.StockCode NOT IN (SELECT StockCode FROM recent)
 """
+
+CALIBRATION_ANCHORS_SQL = f"""
+WITH history AS ({DAILY_HISTORY_SQL}),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY daily_sales) AS nth, COUNT(*) OVER () AS n FROM history)
+SELECT COUNT(DISTINCT StockCode) AS n_products, COUNT(DISTINCT tbl_dt) AS n_days,
+       {", ".join(f"MAX(daily_sales) FILTER (nth = ({q} * n + 99) // 100) AS {name}" for name, q in CALIBRATION_PERCENTILES.items())}
+FROM ranked
+"""

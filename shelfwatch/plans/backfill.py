@@ -13,7 +13,7 @@ run dates are broadcast once their count is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
@@ -82,6 +82,38 @@ def oos_rate_trend(backfill: DataFrame) -> DataFrame:
     )
 
 
+def oos_transitions(backfill: DataFrame) -> DataFrame:
+    """How each product's stock-out flag changed since the run date before.
+
+    Run dates without KPI rows are skipped. Every row is counted at its own run
+    date and, as the earlier state, at the next one, so one aggregation finds
+    both. ``backfill`` is read three times and should be a stored table.
+    """
+    in_order = Window.orderBy("run_date")  # one row per run date
+    runs = backfill.select("run_date").distinct().select(
+        "run_date", F.lag("run_date").over(in_order).alias("previous_run_date"), F.lead("run_date").over(in_order).alias("next_run_date")
+    )
+    now = backfill.select("run_date", "stock_code", F.lit(None).cast("boolean").alias("was_oos"), "is_oos", F.lit(1).alias("is_here"), F.lit(0).alias("was_here"))
+    before = backfill.join(runs.filter("next_run_date IS NOT NULL"), "run_date").select(
+        F.col("next_run_date").alias("run_date"), "stock_code", F.col("is_oos").alias("was_oos"), F.lit(None).cast("boolean").alias("is_oos"), F.lit(0).alias("is_here"), F.lit(1).alias("was_here")
+    )
+    transition = (
+        F.when(F.col("was_here") == 0, "entered")
+        .when(F.col("is_here") == 0, "left")
+        .when(~F.col("was_oos") & F.col("is_oos"), "turned_oos")
+        .when(F.col("was_oos") & ~F.col("is_oos"), "recovered")
+        .when(F.col("is_oos"), "stayed_oos")
+        .otherwise("stayed_in_stock")
+    )
+    return (
+        now.unionByName(before)
+        .groupBy("run_date", "stock_code")
+        .agg(*[F.max(c).alias(c) for c in ("was_oos", "is_oos", "is_here", "was_here")])
+        .join(runs, "run_date")
+        .select("run_date", "stock_code", "previous_run_date", "was_oos", "is_oos", transition.alias("transition"))
+    )
+
+
 def production_runs(run_dates: DataFrame, env: str = "prod") -> DataFrame:
     return run_dates.filter(F.col("env") == env)
 

@@ -60,3 +60,19 @@ def test_bulk_upsert_equals_runs_in_order(spark, data_root, scratch):
     backfill.upsert_by_key(spark, path, again, ["stock_code", "observation_date"], "observation_date")
     ok, msg = rows_match(spark.read.parquet(path).select(*KPI_COLUMNS).collect(), bulk)
     assert ok, msg
+
+
+def test_transitions_between_runs(spark):
+    day = [dt.date(2024, 1, d) for d in (1, 3, 4)]
+    rows = [(day[0], "A", False), (day[0], "B", True), (day[1], "A", True), (day[1], "C", False), (day[2], "A", True), (day[2], "B", False), (day[2], "C", False)]
+    got = backfill.oos_transitions(spark.createDataFrame(rows, "run_date date, stock_code string, is_oos boolean")).collect()
+    assert sorted(((r.run_date, r.stock_code, r.previous_run_date, r.was_oos, r.is_oos, r.transition) for r in got), key=repr) == sorted([
+        (day[0], "A", None, None, False, "entered"),
+        (day[0], "B", None, None, True, "entered"),
+        (day[1], "A", day[0], False, True, "turned_oos"),
+        (day[1], "B", day[0], True, None, "left"),
+        (day[1], "C", day[0], None, False, "entered"),
+        (day[2], "A", day[1], True, True, "stayed_oos"),
+        (day[2], "B", day[1], None, False, "entered"),
+        (day[2], "C", day[1], False, False, "stayed_in_stock"),
+    ], key=repr)
