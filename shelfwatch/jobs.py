@@ -44,8 +44,12 @@ def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.clean_sales_lines(_lines(spark, data_dir))
 
 
-def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.quarantine_invalid_lines(_lines(spark, data_dir))
+def quarantine_invalid_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantined lines to a table of their own and return it."""
+    target = out_dir or paths.new_work_dir(spark, "quarantine")
+    lines = history.quarantine_invalid_lines(_lines(spark, data_dir))
+    lines.write.parquet(target)
+    return spark.read.schema(lines.schema).parquet(target)
 
 
 def latest_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,10 +308,18 @@ def oos_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.oos_rate_trend(kpi_backfill(spark, data_dir))
 
 
+def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill.run_summaries(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))
+
+
 def oos_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = kpi_backfill(spark, data_dir).select("run_date", "stock_code", "is_oos")
     return backfill.oos_transitions(kpis.checkpoint())
 
 
-def kpi_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill.kpi_serving_upsert(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))
+def kpi_serving_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the KPI rows of all production runs into the table at ``store`` (a new one by default) and return it."""
+    target = store or paths.new_work_dir(spark, "kpi-store")
+    rows = backfill.kpi_serving_upsert(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))
+    backfill.upsert_by_key(spark, target, rows, ["stock_code", "observation_date"], "observation_date")
+    return spark.read.schema(rows.schema).parquet(target)

@@ -13,6 +13,8 @@ run dates are broadcast once their count is checked.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ from shelfwatch.operators.forecast import weekday_forecast, with_scope_anchor
 from shelfwatch.operators.history import history_from_facts
 from shelfwatch.operators.inventory import KPI_COLUMNS, assemble_kpis, balance_snapshot
 from shelfwatch.operators.profile import product_stats
+from shelfwatch.operators.ranking import order_statistics
 from shelfwatch.plans.chain import product_facts
+from shelfwatch.sources.paths import work_root
 
 SCOPE = ("run_date",)
 # Most distinct run dates broadcast to the history (about 270 years of days).
@@ -51,8 +55,16 @@ def latest_country_as_of(facts: DataFrame, run_dates: DataFrame) -> DataFrame:
     )
 
 
-def kpi_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One KPI row per (run_date, stock_code), each run date seeing only its own past.
+class BackfillFrames(NamedTuple):
+    """Derived tables with a run_date column."""
+
+    stats: DataFrame
+    accuracy: DataFrame
+    kpis: DataFrame
+
+
+def build_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> BackfillFrames:
+    """The chain as of every run date, each seeing only its own past.
 
     The raw lines are read once, into the per-day facts shared with the chain.
     """
@@ -63,7 +75,38 @@ def kpi_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAUL
     accuracy = holdout_accuracy(scoped, cfg, SCOPE)
     balance = balance_snapshot(scoped, cfg, scope=SCOPE)
     country = latest_country_as_of(facts, run_dates)
-    return assemble_kpis(balance, forecast, accuracy, stats, country, F.col("run_date"), cfg, SCOPE)
+    kpis = assemble_kpis(balance, forecast, accuracy, stats, country, F.col("run_date"), cfg, SCOPE)
+    return BackfillFrames(stats, accuracy, kpis)
+
+
+def kpi_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One KPI row per (run_date, stock_code)."""
+    return build_backfill(lines, run_dates, cfg).kpis
+
+
+def run_summaries(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What every requested run reports: KPI totals, products per tier and the backtest headline.
+
+    A run before the first sale day keeps its row, with counts of 0.
+    """
+    frames = build_backfill(lines, run_dates, cfg)
+    wape = F.col("wape")
+    tiers = frames.stats.groupBy("run_date").agg(
+        *[F.count_if(F.col("tier") == tier).alias(f"{tier.lower()}_products") for tier in ("T1", "T2", "T3")]
+    )
+    median = order_statistics(frames.accuracy, "wape", ["run_date"], {"median_wape": F.ceil(F.col("_n") / 2)}).drop("_n")
+    scored = frames.accuracy.groupBy("run_date").agg(
+        F.avg(F.when(wape.isNotNull(), (wape < 0.5).cast("double"))).alias("pct_wape_under_50"),
+        F.count(F.lit(1)).alias("backtest_products"),
+    )
+    out = run_dates.select("run_id", "run_date", "env")
+    for part in (oos_rate_trend(frames.kpis).drop("observation_date"), tiers, median, scored):
+        out = out.join(part, "run_date", "left")
+    counts = ["n_products", "n_oos", "t1_products", "t2_products", "t3_products", "backtest_products"]
+    return out.fillna(0, counts).select(
+        "run_id", "run_date", "env", "n_products", "n_oos", "oos_rate", "total_reorder_qty",
+        "t1_products", "t2_products", "t3_products", "median_wape", "pct_wape_under_50", "backtest_products",
+    )
 
 
 def oos_rate_trend(backfill: DataFrame) -> DataFrame:
@@ -148,8 +191,6 @@ def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
     before the overwrite, so the table is never read while it is written and a
     rerun of the same rows leaves it unchanged.
     """
-    from shelfwatch.sources.paths import work_root
-
     work_root(spark)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -161,12 +202,4 @@ def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
         stored = stored.join(F.broadcast(touched), partition, "left_semi")
         merged = rows.unionByName(stored.join(rows.select(*keys), keys, "left_anti"))
     merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(partition).parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)

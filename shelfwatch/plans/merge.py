@@ -95,7 +95,8 @@ def write_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
         .drop("new")
     )
     whole = {"partitionOverwriteMode": "static"}
-    changed.write.mode("overwrite").options(**whole).partitionBy("tbl_dt").parquet(f"{store.totals}/batch={last + 1}")
+    # One file per day, however many tasks the sums came from.
+    changed.repartition("tbl_dt").write.mode("overwrite").options(**whole).partitionBy("tbl_dt").parquet(f"{store.totals}/batch={last + 1}")
     names = fresh.select("file_name").distinct()
     names.write.mode("overwrite").options(**whole).parquet(f"{store.files}/batch={last + 1}")
     return last + 1

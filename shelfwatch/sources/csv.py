@@ -107,20 +107,13 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def malformed_csv_lines(text: DataFrame) -> DataFrame:
-    """Data lines that do not fit the eight-field schema, with the first failing reason.
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` does not fit the eight-field schema, with n_fields and the first failing reason.
 
     Reasons, tested in order: 'field_count' (other than eight fields),
     'bad_quantity', 'bad_price', 'bad_timestamp' (a non-empty value that does
     not parse).
     """
-    lines = data_lines(text).select("file_name", "line_no", "line")
-    fields = lines.select(
-        "file_name",
-        "line_no",
-        field_count(F.col("line")).cast("int").alias("n_fields"),
-        split_fields(F.col("line")).alias("_f"),
-    )
 
     def bad(raw: Column, parsed: Column) -> Column:
         value = F.nullif(raw, F.lit(""))
@@ -133,9 +126,13 @@ def malformed_csv_lines(text: DataFrame) -> DataFrame:
         .when(bad(price, parse_number(price)), F.lit("bad_price"))
         .when(bad(stamp, parse_timestamp(stamp)), F.lit("bad_timestamp"))
     )
-    return fields.select("file_name", "line_no", "n_fields", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    fields = {"n_fields": field_count(F.col("line")).cast("int"), "_f": split_fields(F.col("line"))}
+    return lines.withColumns(fields).withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_f")
+
+
+def malformed_csv_lines(text: DataFrame) -> DataFrame:
+    """Faulty data lines of raw files held as (file_name, line_no, line)."""
+    return faulty_lines(data_lines(text)).select("file_name", "line_no", "n_fields", "reason")
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:

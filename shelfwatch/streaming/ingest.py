@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import utc_date
 from shelfwatch.operators.history import SALES_FIELDS
-from shelfwatch.sources.csv import HEADER, field_count, split_fields, type_sales_fields
+from shelfwatch.sources.csv import HEADER, faulty_lines, split_fields, type_sales_fields
 
 RAW_COLUMNS = [*SALES_FIELDS, "tbl_dt", "source_file", "ingested_at"]
 RAW_SCHEMA = (
@@ -77,9 +77,9 @@ def sales_rows_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def malformed_from_lines(lines: DataFrame) -> DataFrame:
-    """(source_file, line, n_fields) of data lines that do not have eight fields."""
+    """(source_file, line, n_fields, reason) of data lines that do not fit the eight-field schema."""
     data = lines.filter((F.col("line") != F.lit(HEADER)) & (F.col("line") != ""))
-    return data.withColumn("n_fields", field_count(F.col("line")).cast("int")).filter(F.col("n_fields") != 8)
+    return faulty_lines(data)
 
 
 @dataclass(frozen=True)
@@ -137,8 +137,8 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, table: RawTable, rep
     """Append every file of ``landing_dir`` not taken before, then stop.
 
     Blocks until the run has finished, so later steps never read a half
-    loaded table. With ``report_malformed`` the lines that do not have eight
-    fields are appended to the table's malformed-lines folder by a second
+    loaded table. With ``report_malformed`` the lines that do not fit the
+    eight-field schema are appended to the table's malformed-lines folder by a second
     query with its own progress.
     """
     lines = landed_lines_stream(spark, landing_dir)

@@ -6,7 +6,9 @@ from compare import rows_match
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import utc_date
-from shelfwatch.operators.inventory import KPI_COLUMNS
+from shelfwatch.operators.backtest import backtest_headline
+from shelfwatch.operators.inventory import KPI_COLUMNS, kpi_headline
+from shelfwatch.operators.profile import tier_counts
 from shelfwatch.plans import backfill
 from shelfwatch.plans.chain import build_chain
 
@@ -76,3 +78,19 @@ def test_transitions_between_runs(spark):
         (day[2], "B", day[1], None, False, "entered"),
         (day[2], "C", day[1], False, False, "stayed_in_stock"),
     ], key=repr)
+
+
+def test_run_summaries_equal_the_headlines(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
+    last = lines.agg(F.max(utc_date("InvoiceDate"))).first()[0]
+    at = dt.datetime(2024, 1, 1)
+    schedule = runs(spark, [(1, dt.date(2020, 1, 1), "prod", at), (2, last, "prod", at), (3, last, "dev", at)])
+    got = {r.run_id: r for r in backfill.run_summaries(lines, schedule).collect()}
+    assert tuple(got[1])[3:] == (0, 0, None, None, 0, 0, 0, None, None, 0)
+    chain = build_chain(lines.filter(utc_date("InvoiceDate").isNotNull()), forecast_day=F.lit(last))
+    tiers = {r.tier: r["count"] for r in tier_counts(chain.stats).collect()}
+    median, under, scored = backtest_headline(chain.accuracy).first()
+    expected = (*kpi_headline(chain.kpis).first(), *[tiers.get(t, 0) for t in ("T1", "T2", "T3")], median, under, scored)
+    for run_id in (2, 3):
+        ok, msg = rows_match([tuple(got[run_id])[3:]], [expected])
+        assert ok, msg

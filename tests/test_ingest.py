@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import uuid
 
+import pytest
 from compare import rows_match
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.history import daily_history
-from shelfwatch.plans import merge
+from shelfwatch.plans import daily, merge
 from shelfwatch.streaming import history_stream, ingest
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -101,3 +103,28 @@ def test_merge_after_a_stop_counts_each_file_once(spark, scratch):
         assert history() == {("A", day.date()): 15.0, ("B", day.date()): 3.0, ("N", None): 1.0}
     merge.apply_batch(spark, store, spark.createDataFrame([("f3.csv", "N", 1, 2.0, None)], schema))
     assert history() == {("A", day.date()): 15.0, ("B", day.date()): 3.0, ("N", None): 3.0}
+
+
+def test_daily_run_logs_its_summaries_and_stops_at_a_failed_step(spark, scratch, caplog):
+    write_file(f"{scratch}/landing", "online_retail_2024-01-01_f000.csv", DAY1)
+    database = "daily_" + uuid.uuid4().hex[:8]
+    targets = daily.DailyTargets(f"{scratch}/landing", ingest.RawTable(f"{scratch}/raw"), database)
+    with caplog.at_level("INFO", logger="shelfwatch.daily"):
+        counts = {r.table_name: r.n_rows for r in daily.run_daily(spark, targets, "2024-01-01", "dev").collect()}
+    assert counts["sales"] == 3 and counts["kpis"] == 1
+    for name in ("kpis", "tiers", "backtest"):
+        assert f"summary={name} " in caplog.text
+    missing = daily.DailyTargets(f"{scratch}/nowhere", ingest.RawTable(f"{scratch}/other"), database)
+    with pytest.raises(daily.StepFailed) as failure:
+        daily.run_daily(spark, missing, "2024-01-02", "dev")
+    assert failure.value.step == "ingest"
+
+
+def test_every_kind_of_malformed_line_is_reported(spark, scratch):
+    # Made-up faults: too few fields, and a quantity, a price and a time that do not parse.
+    faults = ["1,A", "1,A,X,3x,2024-01-01 10:00:00,1,,UK", "1,A,X,3,2024-01-01 10:00:00,one,,UK", "1,A,X,3,01/01/2024 10:00,1,,UK"]
+    write_file(f"{scratch}/landing", "a.csv", [*DAY1, *faults])
+    table = ingest.RawTable(f"{scratch}/raw")
+    ingest.ingest_new_files(spark, f"{scratch}/landing", table, report_malformed=True)
+    found = {r.line: r.reason for r in spark.read.parquet(table.rejects_path).collect()}
+    assert found == dict(zip(faults, ["field_count", "bad_quantity", "bad_price", "bad_timestamp"]))
