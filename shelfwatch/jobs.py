@@ -269,7 +269,7 @@ def serving_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_kpis(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "oos_agent_kpi"
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "stockout_kpis"
 ) -> DataFrame:
     """Publish the KPI table over JDBC and return what the serving table holds.
 

@@ -16,6 +16,8 @@ string, which is how the writer here keeps NULL and empty text apart.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +86,9 @@ def field_count(line: Column) -> Column:
     return F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
 
 
-def split_fields(line: Column) -> Column:
-    """The first eight fields of a line as a struct of text (missing ones NULL)."""
-    return F.from_csv(line, TEXT_SCHEMA, CSV_READ_OPTIONS)
+def split_fields(line: Column, added: Sequence[str] = ()) -> Column:
+    """The first eight fields of a line, and those named in ``added`` after them, as a struct of text (missing ones NULL)."""
+    return F.from_csv(line, ", ".join([TEXT_SCHEMA, *[f"`{name}` string" for name in added]]), CSV_READ_OPTIONS)
 
 
 def data_lines(text: DataFrame) -> DataFrame:
@@ -107,10 +109,10 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def faulty_lines(lines: DataFrame) -> DataFrame:
+def faulty_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """The rows whose ``line`` does not fit the eight-field schema, with n_fields and the first failing reason.
 
-    Reasons, tested in order: 'field_count' (other than eight fields),
+    Reasons, tested in order: 'field_count' (other than eight fields, or eight and those ``added``),
     'bad_quantity', 'bad_price', 'bad_timestamp' (a non-empty value that does
     not parse).
     """
@@ -121,7 +123,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
     quantity, price, stamp = F.col("_f.Quantity"), F.col("_f.UnitPrice"), F.col("_f.InvoiceDate")
     reason = (
-        F.when(F.col("n_fields") != 8, F.lit("field_count"))
+        F.when(~F.col("n_fields").isin(len(SALES_FIELDS), len(SALES_FIELDS) + len(added)), F.lit("field_count"))
         .when(bad(quantity, parse_integer(quantity)), F.lit("bad_quantity"))
         .when(bad(price, parse_number(price)), F.lit("bad_price"))
         .when(bad(stamp, parse_timestamp(stamp)), F.lit("bad_timestamp"))

@@ -9,21 +9,26 @@ when it lands, a re-uploaded name is skipped, and a restart after a stop at any
 point neither loses nor repeats a file (the Parquet file sink commits each
 micro-batch exactly once through its metadata log).
 
-Files are read as text lines and split with the same CSV rules as
-:mod:`shelfwatch.sources.csv`, so both feeds share one parser and malformed
-lines can be reported.
+Files are read as whole lines, without the first one of each file, and split
+with the same CSV rules as :mod:`shelfwatch.sources.csv`, so both feeds share one
+parser and malformed lines can be reported.
+
+When the feed gains columns, name them in ``added`` from then on. The table and
+its progress stay as they are: older files and rows have NULL there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwatch.functions import utc_date
 from shelfwatch.operators.history import SALES_FIELDS
-from shelfwatch.sources.csv import HEADER, faulty_lines, split_fields, type_sales_fields
+from shelfwatch.sources.csv import faulty_lines, split_fields, type_sales_fields
 
 RAW_COLUMNS = [*SALES_FIELDS, "tbl_dt", "source_file", "ingested_at"]
 RAW_SCHEMA = (
@@ -36,16 +41,34 @@ RAW_SCHEMA = (
 SEEN_FILES_AGE = "36500d"
 
 
-def landed_lines_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Streaming (source_file, line) over the files of a landing folder."""
+# A separator and quote that never occur in text, so each line is read as one field.
+WHOLE_LINES = {
+    "header": "true",
+    "sep": "\u0001",
+    "quote": "\u0000",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def landed_lines(reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
+    """(source_file, line) of every line but the first, whatever it says, of each file in a landing folder."""
     return (
-        spark.readStream.format("text")
-        .option("maxFileAge", SEEN_FILES_AGE)
+        reader.schema("line string")
+        .options(**WHOLE_LINES)
+        .format("csv")
         .load(landing_dir)
-        .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+        .select(F.col("_metadata.file_name").alias("source_file"), "line")
     )
 
 
+def landed_lines_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The same as a stream of newly landed files."""
+    return landed_lines(spark.readStream.option("maxFileAge", SEEN_FILES_AGE), landing_dir)
+
+
 def add_lineage(rows: DataFrame, source_file=None) -> DataFrame:
     """Add tbl_dt (UTC sale day), ingested_at (load time) and source_file.
 
@@ -69,17 +92,24 @@ def append_partitioned(sales: DataFrame, path: str) -> None:
     sales.write.mode("append").partitionBy("tbl_dt").parquet(path)
 
 
-def sales_rows_from_lines(lines: DataFrame) -> DataFrame:
-    """Typed sales rows with lineage from (source_file, line); header and empty lines dropped."""
-    data = lines.filter((F.col("line") != F.lit(HEADER)) & (F.col("line") != ""))
-    fields = data.select("source_file", split_fields(F.col("line")).alias("_f")).select("source_file", "_f.*")
-    return add_lineage(type_sales_fields(fields), F.col("source_file")).select(*RAW_COLUMNS)
+def _raw_columns(added: Sequence[str]) -> list[str]:
+    """The eight fields, then added columns, then lineage."""
+    return [*SALES_FIELDS, *added, *RAW_COLUMNS[len(SALES_FIELDS) :]]
+
+
+def sales_rows_from_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Typed sales rows with lineage from (source_file, line); empty lines dropped.
+
+    ``added`` names the text columns that follow the eight fields in newer files.
+    """
+    data = lines.filter(F.col("line") != "")
+    fields = data.select("source_file", split_fields(F.col("line"), added).alias("_f")).select("source_file", "_f.*")
+    return add_lineage(type_sales_fields(fields), F.col("source_file")).select(*_raw_columns(added))
 
 
-def malformed_from_lines(lines: DataFrame) -> DataFrame:
-    """(source_file, line, n_fields, reason) of data lines that do not fit the eight-field schema."""
-    data = lines.filter((F.col("line") != F.lit(HEADER)) & (F.col("line") != ""))
-    return faulty_lines(data)
+def malformed_from_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """(source_file, line, n_fields, reason) of data lines that fit neither the eight fields nor those with ``added``."""
+    return faulty_lines(lines.filter(F.col("line") != ""), added)
 
 
 @dataclass(frozen=True)
@@ -133,17 +163,20 @@ def current_table(spark: SparkSession, root: str) -> RawTable:
     return RawTable(root, max(gens) if gens else 0)
 
 
-def ingest_new_files(spark: SparkSession, landing_dir: str, table: RawTable, report_malformed: bool = False) -> None:
+def ingest_new_files(
+    spark: SparkSession, landing_dir: str, table: RawTable, report_malformed: bool = False, added: Sequence[str] = ()
+) -> None:
     """Append every file of ``landing_dir`` not taken before, then stop.
 
     Blocks until the run has finished, so later steps never read a half
     loaded table. With ``report_malformed`` the lines that do not fit the
     eight-field schema are appended to the table's malformed-lines folder by a second
-    query with its own progress.
+    query with its own progress. ``added`` names columns that newer files have
+    after the eight fields; it may be given from any run on.
     """
     lines = landed_lines_stream(spark, landing_dir)
     query = (
-        sales_rows_from_lines(lines)
+        sales_rows_from_lines(lines, added)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{table.progress}/sales")
         .partitionBy("tbl_dt")
@@ -153,7 +186,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, table: RawTable, rep
     query.awaitTermination()
     if report_malformed:
         bad = (
-            malformed_from_lines(landed_lines_stream(spark, landing_dir))
+            malformed_from_lines(landed_lines_stream(spark, landing_dir), added)
             .writeStream.format("parquet")
             .option("checkpointLocation", f"{table.progress}/malformed")
             .trigger(availableNow=True)
@@ -163,14 +196,14 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, table: RawTable, rep
 
 
 def read_raw_table(spark: SparkSession, table: RawTable) -> DataFrame:
-    """The raw sales table: the eight fields, tbl_dt, source_file and ingested_at.
+    """The raw sales table: the eight fields, columns added later, tbl_dt, source_file and ingested_at.
 
-    Only files committed by the streaming sink are read; columns added to the
-    files later are merged in.
+    Only files committed by the streaming sink are read.
     """
     if not _path_exists(spark, table.path):
         return spark.createDataFrame([], RAW_SCHEMA).select(*RAW_COLUMNS)
-    return spark.read.option("mergeSchema", "true").parquet(table.path).select(*RAW_COLUMNS)
+    rows = spark.read.option("mergeSchema", "true").parquet(table.path)
+    return rows.select(*_raw_columns([c for c in rows.columns if c not in RAW_COLUMNS]))
 
 
 def raw_table_status(spark: SparkSession, table: RawTable) -> DataFrame:

@@ -15,10 +15,10 @@ from shelfwatch.streaming import history_stream, ingest
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
 
-def write_file(folder, name, lines):
+def write_file(folder, name, lines, header=HEADER):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
-        fh.write("\n".join([HEADER, *lines]) + "\n")
+        fh.write("\n".join([header, *lines]) + "\n")
 
 
 # Made-up daily files; the second day also carries a late line of the first.
@@ -68,9 +68,7 @@ def test_streaming_history_matches_batch(spark, scratch):
     history_stream.run_history_stream(spark, landing, f"{scratch}/state", f"{scratch}/changes")
     history_stream.run_history_stream(spark, landing, f"{scratch}/state", f"{scratch}/changes")
     got = history_stream.read_streamed_history(spark, f"{scratch}/changes").collect()
-    lines = ingest.sales_rows_from_lines(
-        spark.read.text(landing).select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
-    )
+    lines = ingest.sales_rows_from_lines(ingest.landed_lines(spark.read, landing))
     ok, msg = rows_match(got, daily_history(lines).collect())
     assert ok, msg
     assert {(r.StockCode, str(r.tbl_dt)): r.daily_sales for r in got}[("B2", "2024-01-01")] == 6.0
@@ -128,3 +126,25 @@ def test_every_kind_of_malformed_line_is_reported(spark, scratch):
     ingest.ingest_new_files(spark, f"{scratch}/landing", table, report_malformed=True)
     found = {r.line: r.reason for r in spark.read.parquet(table.rejects_path).collect()}
     assert found == dict(zip(faults, ["field_count", "bad_quantity", "bad_price", "bad_timestamp"]))
+
+
+def test_a_ninth_column_and_a_restart_after_a_stop(spark, scratch):
+    landing, table = f"{scratch}/landing", ingest.RawTable(f"{scratch}/raw")
+    write_file(landing, "a.csv", DAY1)
+    ingest.ingest_new_files(spark, landing, table, report_malformed=True)
+    # Made-up lines of a file with a ninth column; its last line repeats the old header.
+    write_file(landing, "b.csv", [f"{DAY3[0]},guest", f'{DAY3[1]},"a, b"', HEADER], header=f"{HEADER},CustomerType")
+    write_file(landing, "c.csv", ["8,D4,Z,1,2024-01-03 10:00:00,4,,UK"], header="some,other,header")
+    ingest.ingest_new_files(spark, landing, table, report_malformed=True, added=["CustomerType"])
+    # The run stops before it records its last batch as finished; the next run takes that batch again.
+    commits = f"{table.progress}/sales/commits"
+    for name in [f for f in os.listdir(commits) if f.lstrip(".").startswith("1")]:
+        os.remove(f"{commits}/{name}")
+    write_file(landing, "d.csv", DAY2)
+    ingest.ingest_new_files(spark, landing, table, added=["CustomerType"])
+    rows = ingest.read_raw_table(spark, table)
+    assert rows.columns == [*ingest.SALES_FIELDS, "CustomerType", "tbl_dt", "source_file", "ingested_at"]
+    assert sorted((r.InvoiceNo, r.CustomerType or "") for r in rows.collect()) == [
+        ("1", ""), ("2", ""), ("3", ""), ("4", ""), ("5", ""), ("6", ""), ("7", "a, b"), ("7", "guest"), ("8", ""), ("InvoiceNo", ""),
+    ]
+    assert [r.line for r in spark.read.parquet(table.rejects_path).collect()] == [HEADER]
