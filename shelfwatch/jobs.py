@@ -7,13 +7,17 @@ the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import backtest, forecast, history, inventory, profile, reports, stock
-from shelfwatch.plans import backfill, chain, schedule
+from shelfwatch.operators import backtest, comparison, forecast, history, inventory, profile, reports, stock
+from shelfwatch.plans import backfill, chain, restatements, schedule
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
 
+log = logging.getLogger("shelfwatch.jobs")
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
@@ -198,6 +202,13 @@ def dow_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dow_revenue(_history(spark, data_dir))
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of three forecasts per product; their pooled errors go to the log."""
+    compared = comparison.forecast_model_comparison(_stored_history(spark, data_dir)).checkpoint()
+    log.info("forecast errors over all products: %s", comparison.pooled_errors(compared).first().asDict())
+    return compared
+
+
 def trend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trend_histogram(_chain(spark, data_dir).forecast)
 
@@ -304,6 +315,10 @@ def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.kpi_backfill(_lines(spark, data_dir), read_table(spark, data_dir, "run_dates"))
 
 
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.kpi_restatements(_lines(spark, data_dir), read_table(spark, data_dir, "landing_log"), read_table(spark, data_dir, "run_dates"))
+
+
 def oos_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.oos_rate_trend(kpi_backfill(spark, data_dir))
 

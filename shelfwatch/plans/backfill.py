@@ -63,20 +63,23 @@ class BackfillFrames(NamedTuple):
     kpis: DataFrame
 
 
+def chain_by_scope(history: DataFrame, country: DataFrame, cfg: OosConfig, scope: tuple[str, ...]) -> BackfillFrames:
+    """The chain for every value of the scope columns (run_date among them) at once."""
+    scoped = with_scope_anchor(history, scope)
+    stats = product_stats(scoped, cfg, scope)
+    forecast = weekday_forecast(scoped, stats, cfg, scope)
+    accuracy = holdout_accuracy(scoped, cfg, scope)
+    balance = balance_snapshot(scoped, cfg, scope=scope)
+    return BackfillFrames(stats, accuracy, assemble_kpis(balance, forecast, accuracy, stats, country, F.col("run_date"), cfg, scope))
+
+
 def build_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> BackfillFrames:
     """The chain as of every run date, each seeing only its own past.
 
     The raw lines are read once, into the per-day facts shared with the chain.
     """
     facts = product_facts(lines)
-    scoped = with_scope_anchor(history_as_of(history_from_facts(facts), run_dates), SCOPE)
-    stats = product_stats(scoped, cfg, SCOPE)
-    forecast = weekday_forecast(scoped, stats, cfg, SCOPE)
-    accuracy = holdout_accuracy(scoped, cfg, SCOPE)
-    balance = balance_snapshot(scoped, cfg, scope=SCOPE)
-    country = latest_country_as_of(facts, run_dates)
-    kpis = assemble_kpis(balance, forecast, accuracy, stats, country, F.col("run_date"), cfg, SCOPE)
-    return BackfillFrames(stats, accuracy, kpis)
+    return chain_by_scope(history_as_of(history_from_facts(facts), run_dates), latest_country_as_of(facts, run_dates), cfg, SCOPE)
 
 
 def kpi_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfwatch.functions import utc_date
 from shelfwatch.operators.backtest import backtest_headline
 from shelfwatch.operators.inventory import KPI_COLUMNS, kpi_headline
 from shelfwatch.operators.profile import tier_counts
-from shelfwatch.plans import backfill
+from shelfwatch.plans import backfill, restatements
 from shelfwatch.plans.chain import build_chain
 
 RUN_SCHEMA = "run_id bigint, run_date date, env string, requested_at timestamp"
@@ -94,3 +94,25 @@ def test_run_summaries_equal_the_headlines(spark, data_root):
     for run_id in (2, 3):
         ok, msg = rows_match([tuple(got[run_id])[3:]], [expected])
         assert ok, msg
+
+
+def test_restatements_equal_two_backfills_per_run(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
+    log = spark.read.parquet(f"{data_root}/sf0.001/landing_log.parquet")
+    last = lines.agg(F.max(utc_date("InvoiceDate"))).first()[0]
+    noon = lambda days: dt.datetime.combine(last, dt.time(12)) + dt.timedelta(days=days)
+    schedule = runs(spark, [(1, last, "prod", noon(0)), (2, last - dt.timedelta(days=9), "prod", noon(-8)), (3, last, "prod", noon(3000)), (4, last, "dev", noon(0))])
+    got = {(r.run_id, r.stock_code): r for r in restatements.kpi_restatements(lines, log, schedule).collect()}
+    first = log.groupBy("file_name").agg(F.min("landed_at").alias("at"))
+    expected = {}
+    for run in schedule.filter("run_id < 3").collect():
+        one = schedule.filter(F.col("run_id") == run.run_id)
+        seen = lines.join(first.filter(F.col("at") <= F.lit(run.requested_at)), "file_name", "left_semi")
+        published, restated = [{r.stock_code: (r.is_oos, r.reorder_qty) for r in backfill.kpi_backfill(x, one).collect()} for x in (seen, lines)]
+        for code in published.keys() | restated.keys():
+            a, b = published.get(code), restated.get(code)
+            if a != b:
+                change = "added" if a is None else "removed" if b is None else "flag" if a[0] != b[0] else "quantity"
+                expected[run.run_id, code] = (change, *(a or (None, None)), *(b or (None, None)))
+    assert expected
+    assert {k: (r.change, r.is_oos_published, r.reorder_qty_published, r.is_oos_restated, r.reorder_qty_restated) for k, r in got.items()} == expected
