@@ -26,7 +26,7 @@ from shelfwatch.operators.history import history_from_facts
 from shelfwatch.operators.inventory import KPI_COLUMNS, assemble_kpis, balance_snapshot
 from shelfwatch.operators.profile import product_stats
 from shelfwatch.operators.ranking import order_statistics
-from shelfwatch.plans.chain import product_facts
+from shelfwatch.plans.chain import product_facts, stored_by_product
 from shelfwatch.sources.paths import work_root
 
 SCOPE = ("run_date",)
@@ -64,8 +64,11 @@ class BackfillFrames(NamedTuple):
 
 
 def chain_by_scope(history: DataFrame, country: DataFrame, cfg: OosConfig, scope: tuple[str, ...]) -> BackfillFrames:
-    """The chain for every value of the scope columns (run_date among them) at once."""
-    scoped = with_scope_anchor(history, scope)
+    """The chain for every value of the scope columns (run_date among them) at once.
+
+    The history, copied to each scope, is stored once for the steps that read it.
+    """
+    scoped = stored_by_product(with_scope_anchor(history, scope), "scoped_history")
     stats = product_stats(scoped, cfg, scope)
     forecast = weekday_forecast(scoped, stats, cfg, scope)
     accuracy = holdout_accuracy(scoped, cfg, scope)

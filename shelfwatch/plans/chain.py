@@ -45,23 +45,21 @@ class ChainFrames:
 WORK_DATABASE = "shelfwatch_work"
 
 
-def product_facts(lines: DataFrame) -> DataFrame:
-    """The per (product, day) facts of the raw lines, stored bucketed by product.
-
-    The raw table is read once; every later step reads this much smaller
-    table. It is written as an external table bucketed on StockCode under the
-    session's checkpoint directory, so reads know its product partitioning and
-    the per-product windows and aggregates of the chain need no further
-    shuffle. Writing it also cuts the lineage: a lost executor never sends the
-    chain back to the raw files.
+def stored_by_product(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows once as an external table bucketed on StockCode, and return it.
+
+    The table lies under the session's checkpoint directory. Reads know its
+    product partitioning, so per-product windows and aggregates need no further
+    shuffle. Writing it also cuts the lineage: a lost executor never sends later
+    steps back to the raw files.
     """
-    spark = lines.sparkSession
-    location = new_work_dir(spark, "facts")
+    spark = rows.sparkSession
+    location = new_work_dir(spark, purpose)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"{WORK_DATABASE}.facts_{location.rsplit('-', 1)[1]}"
+    name = f"{WORK_DATABASE}.{purpose}_{location.rsplit('-', 1)[1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
     (
-        daily_facts(lines)
+        rows
         # Rows of one bucket in one task: one file per bucket.
         .repartition(n, "StockCode")
         .write.bucketBy(n, "StockCode")
@@ -72,6 +70,11 @@ def product_facts(lines: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
+def product_facts(lines: DataFrame) -> DataFrame:
+    """The per (product, day) facts of the raw lines, stored by product, so that the raw table is read once."""
+    return stored_by_product(daily_facts(lines), "facts")
+
+
 def anchor_literal(history: DataFrame) -> Column:
     """M of a stored history as a literal date (NULL for an empty history).
 

@@ -16,7 +16,6 @@ from shelfwatch.functions import bounded_broadcast, exact_money
 from shelfwatch.operators.history import clean_sales_lines
 from shelfwatch.plans.backfill import MAX_BROADCAST_RUN_DATES, chain_by_scope, production_runs
 from shelfwatch.plans.schedule import first_uploads
-from shelfwatch.sources.paths import work_root
 
 SCOPE = ("run_id", "run_date", "version")
 
@@ -52,9 +51,8 @@ def kpi_restatements(lines: DataFrame, landing_log: DataFrame, run_dates: DataFr
     change is 'added' (only restated), 'removed' (only published), 'flag' or
     'quantity'. A run requested after all files had landed has no rows.
     """
-    work_root(lines.sparkSession)
     runs = production_runs(run_dates).select("run_id", "run_date", "requested_at")
-    history = history_by_version(lines, landing_log, runs).checkpoint()
+    history = history_by_version(lines, landing_log, runs)
     # The country of a KPI row is not compared, so none is looked up.
     no_country = history.limit(0).select(*SCOPE, "StockCode", F.lit(None).cast("string").alias("country"))
     kpis = chain_by_scope(history, no_country, cfg, SCOPE).kpis
