@@ -29,7 +29,6 @@ SALES_SCHEMA = (
     "InvoiceNo string, StockCode string, Description string, Quantity int, "
     "InvoiceDate timestamp, UnitPrice double, CustomerID string, Country string"
 )
-HEADER = ",".join(SALES_FIELDS)
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
