@@ -1,7 +1,7 @@
 """The main text of web pages, by differencing each page with its nearest neighbour.
 
 Pages of one site share menus, notices and footers. Each page is paired with the
-page of its host whose URL path is nearest, their text lines outside the article
+page of its host whose URL path is nearest and whose text is not the same, their text lines outside the article
 are aligned by longest common subsequence, and shared lines are deleted. The
 page's markup then settles what no neighbour can: an article element keeps its
 lines even where another page quotes them, and elements that can only be
@@ -133,13 +133,32 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def _nearest(paths: list[list[str]], i: int) -> int | None:
-    """Of the neighbours in path order, the one that shares more leading segments; the earlier one of two alike."""
-    def common(j: int) -> int:
-        return next((k for k, (x, y) in enumerate(zip(paths[i], paths[j])) if x != y), min(len(paths[i]), len(paths[j])))
+def _common(a: list[str], b: list[str]) -> int:
+    """How many leading segments two paths share."""
+    return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
-    near = [j for j in (i - 1, i + 1) if 0 <= j < len(paths)]
-    return max(near, key=lambda j: (common(j), -j)) if near else None
+
+def _beside(content: list, order: range) -> list[int | None]:
+    """For each page, the last one before it in this order that is no copy of it."""
+    found: list[int | None] = [None] * len(content)
+    previous = None
+    for i in order:
+        if previous is not None:
+            found[i] = previous if content[previous] != content[i] else found[previous]
+        previous = i
+    return found
+
+
+def nearest_pages(paths: list[list[str]], content: list) -> list[int | None]:
+    """For each page in path order, the neighbour to compare it with.
+
+    Copies are passed over, as they would share all of its text. Of the pages on
+    both sides, it is the one that shares more leading segments; the earlier one
+    of two alike.
+    """
+    n = len(paths)
+    sides = zip(_beside(content, range(n)), _beside(content, range(n - 1, -1, -1)))
+    return [max((j for j in near if j is not None), key=lambda j: (_common(paths[i], paths[j]), -j), default=None) for i, near in enumerate(sides)]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,9 +178,9 @@ def _difference(pages: pa.Table) -> pa.Table:
     paths = [(x or "").split("/") for x in pages["path"].to_pylist()]
     around = [[i for i, m in enumerate(ms) if m != "a"] for ms in marks]
     outside = [[ls[i] for i in at] for ls, at in zip(lines, around)]
+    content = [[line for line, m in zip(ls, ms) if m != "f"] for ls, ms in zip(lines, marks)]
     texts = []
-    for i, ls in enumerate(lines):
-        j = _nearest(paths, i)
+    for i, (ls, j) in enumerate(zip(lines, nearest_pages(paths, content))):
         shared = {around[i][k] for k in shared_lines(outside[i], outside[j])} if j is not None else set()
         wanted = "a" if "a" in marks[i] else "o"
         texts.append("\n\n".join(line for k, line in enumerate(ls) if marks[i][k] == wanted and k not in shared))
