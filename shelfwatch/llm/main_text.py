@@ -1,11 +1,11 @@
 """The main text of web pages, by differencing each page with its nearest neighbour.
 
 Pages of one site share menus, notices and footers. Each page is paired with the
-page of its host whose URL path is nearest and whose text is not the same, their text lines outside the article
-are aligned by longest common subsequence, and shared lines are deleted. The
-page's markup then settles what no neighbour can: an article element keeps its
-lines even where another page quotes them, and elements that can only be
-furniture are left out on a host with a single page too.
+page of its host whose URL path is nearest and whose text is not the same. Their
+text lines outside article elements are aligned by longest common subsequence,
+and shared lines are deleted. Markup overrules the alignment in two places only:
+an article element keeps its lines even where another page quotes them, and
+elements that can only be furniture are left out with all they hold.
 """
 
 from __future__ import annotations
@@ -38,13 +38,20 @@ ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu
 class _Lines(HTMLParser):
     """Text lines of a page, each marked a (in the article), f (furniture) or o (open)."""
 
-    def __init__(self) -> None:
+    def __init__(self, left_open: frozenset[int] = frozenset()) -> None:
+        """left_open: the numbers of start tags without an end tag."""
         super().__init__(convert_charrefs=True)
+        self.left_open = left_open
+        self.tags = 0
+        self.unclosed: dict[str, list[int]] = {}
         self.lines: list[str] = []
         self.marks: list[str] = []
         self.text: list[str] = []
         self.article = 0
         self.skipped, self.depth = "", 0
+        self.ends = False  # whether the skipped element was left open, and so ends at the next article
+        self.inner = 0  # open article elements inside the skipped element
+        self.hidden = False  # whether the skipped element has held an article
 
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -72,25 +79,34 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
+        self.tags += 1
+        self.unclosed.setdefault(tag, []).append(self.tags)
         if self.skipped:
             if tag == self.skipped:
                 self.depth += 1
-            elif tag == "body" or tag in ARTICLE and not self.article:  # an element left open ends here
+            elif tag == "body" or tag in ARTICLE and not self.article and self.ends:
                 self.skipped = ""
+            elif tag in ARTICLE:
+                self.inner += 1
+                self.hidden = self.hidden or not self.article
         if not self.skipped and self.furniture(tag, attrs):
             self.flush()
-            self.skipped, self.depth = tag, 1
+            self.skipped, self.depth, self.ends, self.inner, self.hidden = tag, 1, self.tags in self.left_open, 0, False
         elif not self.skipped and tag in ARTICLE:
             self.article += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BREAKS or tag == self.skipped:
             self.flush()
+        if self.unclosed.get(tag):
+            self.unclosed[tag].pop()
         if self.skipped:
             if tag == self.skipped:
                 self.depth -= 1
                 if not self.depth:
                     self.skipped = ""
+            elif tag in ARTICLE and self.inner:
+                self.inner -= 1
             elif tag in ARTICLE and self.article:  # an element left open inside the article ends with it
                 self.skipped = ""
                 self.article -= 1
@@ -103,11 +119,18 @@ class _Lines(HTMLParser):
 
 def page_lines(html: str | None) -> tuple[str, str]:
     """The text lines of a page joined by line feeds, and one mark for each."""
-    parser = _Lines()
-    parser.feed(html or "")
+    parser = _parsed(html or "", frozenset())
+    if parser.skipped and parser.hidden:  # furniture without an end tag would hide the article after it
+        parser = _parsed(html or "", frozenset(n for found in parser.unclosed.values() for n in found))
+    return "\n".join(parser.lines), "".join(parser.marks)
+
+
+def _parsed(html: str, left_open: frozenset[int]) -> _Lines:
+    parser = _Lines(left_open)
+    parser.feed(html)
     parser.close()
     parser.flush()
-    return "\n".join(parser.lines), "".join(parser.marks)
+    return parser
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -182,8 +205,7 @@ def _difference(pages: pa.Table) -> pa.Table:
     texts = []
     for i, (ls, j) in enumerate(zip(lines, nearest_pages(paths, content))):
         shared = {around[i][k] for k in shared_lines(outside[i], outside[j])} if j is not None else set()
-        wanted = "a" if "a" in marks[i] else "o"
-        texts.append("\n\n".join(line for k, line in enumerate(ls) if marks[i][k] == wanted and k not in shared))
+        texts.append("\n\n".join(line for k, line in enumerate(ls) if marks[i][k] != "f" and k not in shared))
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": pa.array(texts, pa.string())})
 
 
