@@ -6,19 +6,26 @@ text lines outside article elements are aligned by longest common subsequence,
 and shared lines are deleted. Markup overrules the alignment in two places only:
 an article element keeps its lines even where another page quotes them, and
 elements that can only be furniture are left out with all they hold.
+
+Pages are divided into stretches of the order by host, path and page_id. Each
+stretch also gets the pages beyond its ends that its own are compared with, so
+the result does not depend on where it was cut.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.tables import saved
+
 ARTICLE = {"article", "main"}
 FURNITURE = set("head nav menu footer aside form script style noscript template iframe svg canvas object button select textarea dialog audio video".split())
 BREAKS = ARTICLE | set(
@@ -161,79 +168,155 @@ def _common(a: list[str], b: list[str]) -> int:
     return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def _beside(content: list, order: range) -> list[int | None]:
-    """For each page, the last one before it in this order that is no copy of it."""
+def _beside(hosts: list[str], content: list[int], order: range) -> list[int | None]:
+    """For each page, the last one of its host before it in this order that is no copy of it."""
     found: list[int | None] = [None] * len(content)
     previous = None
     for i in order:
-        if previous is not None:
+        if previous is not None and hosts[previous] == hosts[i]:
             found[i] = previous if content[previous] != content[i] else found[previous]
         previous = i
     return found
 
 
-def nearest_pages(paths: list[list[str]], content: list) -> list[int | None]:
-    """For each page in path order, the neighbour to compare it with.
+def nearest_pages(hosts: list[str], paths: list[list[str]], content: list[int]) -> list[int | None]:
+    """For each page in order of host and path, the neighbour to compare it with.
 
     Copies are passed over, as they would share all of its text. Of the pages on
     both sides, it is the one that shares more leading segments; the earlier one
     of two alike.
     """
     n = len(paths)
-    sides = zip(_beside(content, range(n)), _beside(content, range(n - 1, -1, -1)))
+    sides = zip(_beside(hosts, content, range(n)), _beside(hosts, content, range(n - 1, -1, -1)))
     return [max((j for j in near if j is not None), key=lambda j: (_common(paths[i], paths[j]), -j), default=None) for i, near in enumerate(sides)]
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# What pages are ordered by; content is a hash of the text outside furniture, alike for copies.
+ORDER = ["host", "path", "page_id", "content"]
+Place = tuple[str, str, tuple, int]
+
+
+def _place(host: str, path: str, page_id: object, content: int) -> Place:
+    """A page's place in the order, which is Spark's: nulls first."""
+    return host, path, (page_id is not None, page_id), content
+
+
+def _content(lines: str, marks: str) -> int:
+    text = "\n".join(line for line, m in zip(lines.split("\n"), marks) if m != "f")
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        content = pa.array([_content(*page_lines(x.as_py())) for x in batch.column("html")], pa.int64())
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ORDER[:3]], content], ORDER)
+
+
+def _ends(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted places into stretches; of each, the first and last page and the nearest to them with another host or text."""
+    for batch in batches:
+        for start in range(0, len(batch), most):
+            part = batch.slice(start, most)
+            kinds = list(zip(part.column("host").to_pylist(), part.column("content").to_pylist()))
+            last = len(kinds) - 1
+            other = (next((i for i in order if kinds[i] != kinds[order[0]]), order[0]) for order in (range(last + 1), range(last, -1, -1)))
+            rows = part.take(pa.array(sorted({0, last, *other})))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(range(len(rows)), pa.int32())], [*ORDER, "nth"])
+
+
+def _beyond(stretches: list[list[Place]]) -> Iterator[tuple[Place, int]]:
+    """For each stretch in order, the last page before it that its first page can be compared with, and the stretch's number."""
+    near: list[Place] = []  # the last page so far, and the last one of its host with another text
+    for k, ends in enumerate(stretches):
+        if near and near[0][0] == ends[0][0]:
+            yield from ((place, k) for place in [x for x in near if x[3] != ends[0][3]][:1])
+        for place in ends:
+            if near and near[0][0] != place[0]:
+                near = []
+            near = [place, *(near[1:] if near and near[0][3] == place[3] else near[:1])]
+
+
+class Stretches:
+    """Where each page goes: to its own stretch, and to those whose pages are compared with it."""
+
+    def __init__(self, ends: list[list[Place]]):
+        ends = sorted(ends)
+        self.firsts = [x[0] for x in ends]
+        self.also: dict[Place, set[int]] = {}
+        for place, k in _beyond(ends):
+            self.also.setdefault(place, set()).add(k)
+        for place, k in _beyond([x[::-1] for x in reversed(ends)]):
+            self.also.setdefault(place, set()).add(len(ends) - 1 - k)
+
+    def of(self, place: Place) -> list[int]:
+        """The page's own stretch comes first."""
+        return [max(0, bisect_right(self.firsts, place) - 1), *self.also.get(place, ())]
+
+
+def _parse(batches: Iterator[pa.RecordBatch], stretches: Stretches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parsed = [page_lines(x.as_py()) for x in batch.column("html")]
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in ("page_id", "url", "site", "path")], pa.array([p[0] for p in parsed], pa.string()), pa.array([p[1] for p in parsed], pa.string())],
-            ["page_id", "url", "site", "path", "lines", "marks"],
-        )
+        content = [_content(*p) for p in parsed]
+        to = [stretches.of(_place(*x)) for x in zip(*[batch.column(c).to_pylist() for c in ORDER[:3]], content)]
+        rows = pa.array([i for i, ks in enumerate(to) for _ in ks], pa.int64())
+        added = {
+            "content": pa.array(content, pa.int64()), "lines": pa.array([p[0] for p in parsed], pa.string()), "marks": pa.array([p[1] for p in parsed], pa.string()),
+        }
+        columns = {c: batch.column(c) for c in ("page_id", "url", "host", "path")} | added
+        columns = {c: x.take(rows) for c, x in columns.items()}
+        columns |= {"stretch": pa.array([k for ks in to for k in ks], pa.int32()), "own": pa.array([not n for ks in to for n in range(len(ks))], pa.bool_())}
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _difference(pages: pa.Table) -> pa.Table:
-    """Main text of the pages of one site."""
-    pages = pages.sort_by([("path", "ascending"), ("page_id", "ascending")])
+    """Main text of the pages of one stretch."""
+    places = [_place(*x) for x in zip(*[pages[c].to_pylist() for c in ORDER])]
+    pages = pages.take(pa.array(sorted(range(len(places)), key=places.__getitem__), pa.int64()))
     lines = [x.split("\n") if x else [] for x in pages["lines"].to_pylist()]
     marks = pages["marks"].to_pylist()
-    paths = [(x or "").split("/") for x in pages["path"].to_pylist()]
     around = [[i for i, m in enumerate(ms) if m != "a"] for ms in marks]
     outside = [[ls[i] for i in at] for ls, at in zip(lines, around)]
-    content = [[line for line, m in zip(ls, ms) if m != "f"] for ls, ms in zip(lines, marks)]
+    near = nearest_pages(pages["host"].to_pylist(), [x.split("/") for x in pages["path"].to_pylist()], pages["content"].to_pylist())
+    own = [i for i, x in enumerate(pages["own"].to_pylist()) if x]
     texts = []
-    for i, (ls, j) in enumerate(zip(lines, nearest_pages(paths, content))):
-        shared = {around[i][k] for k in shared_lines(outside[i], outside[j])} if j is not None else set()
-        texts.append("\n\n".join(line for k, line in enumerate(ls) if marks[i][k] != "f" and k not in shared))
+    for i in own:
+        shared = {around[i][k] for k in shared_lines(outside[i], outside[near[i]])} if near[i] is not None else set()
+        texts.append("\n\n".join(line for k, line in enumerate(lines[i]) if marks[i][k] != "f" and k not in shared))
+    pages = pages.take(pa.array(own, pa.int64()))
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": pa.array(texts, pa.string())})
 
 
-# Hosts that are divided fit in a table of at most this many rows, which is broadcast.
-MOST_DIVIDED = 100_000
+# The ends of all stretches are held in memory, so there are at most about so many of them.
+MOST_STRETCHES = 20_000
 
 
-def main_text(pages: DataFrame, site_rows: int = 2000) -> DataFrame:
+def main_text(pages: DataFrame, stretch_rows: int = 200) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of pages (page_id, url, html).
 
     Blocks are joined by an empty line, in page order, with white space inside
-    a block turned into single spaces. A null or empty page has an empty text. A
-    host with more than ``site_rows`` pages (or a 100,000th of all, if that is
-    more) is divided by a hash of the path, and pages are paired within each part. Pages without a URL form one host.
+    a block turned into single spaces. A null or empty page has an empty text.
+    Pages without a URL form one host. Pages are worked on in stretches of at
+    most ``stretch_rows`` (or a 20,000th of all, if that is more), whose size
+    has no effect on the text. Every page is parsed twice: once to find its
+    place, so that the parsed pages need not be stored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
     located = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"), path.alias("path"))
-    sizes = located.groupBy("host").agg(F.count("*").alias("n"))
-    most = F.greatest(F.lit(site_rows), F.col("total") / MOST_DIVIDED)
-    large = sizes.join(sizes.agg(F.sum("n").alias("total"))).select("host", F.ceil(F.col("n") / most).alias("parts")).where("parts > 1")
-    kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
+    kind = pages.schema["page_id"].dataType.simpleString()
+    order = f"host string, path string, page_id {kind}, content long"
+    places = saved(located.select("host", "path", "page_id", "html").mapInArrow(_places, order).distinct(), "page-places")
+    most = max(stretch_rows, -(-places.count() // MOST_STRETCHES))
+    ends: list[list[Place]] = []
+    for row in places.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(lambda x: _ends(x, most), f"{order}, nth int").collect():
+        if row.nth == 0:
+            ends.append([])
+        ends[-1].append(_place(*row[:4]))
+    stretches = Stretches(ends)
     return (
-        located.join(F.broadcast(large), "host", "left")
-        .select("page_id", "url", F.concat_ws(" ", "host", F.pmod(F.xxhash64("path", "page_id"), F.coalesce("parts", F.lit(1)))).alias("site"), "path", "html")
-        .mapInArrow(_parse, f"page_id {kinds['page_id']}, url string, site string, path string, lines string, marks string")
-        .groupBy("site")
-        .applyInArrow(_difference, f"page_id {kinds['page_id']}, url string, text string")
+        located.mapInArrow(lambda x: _parse(x, stretches), f"page_id {kind}, url string, host string, path string, content long, lines string, marks string, stretch int, own boolean")
+        .groupBy("stretch")
+        .applyInArrow(_difference, f"page_id {kind}, url string, text string")
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
     )
 
