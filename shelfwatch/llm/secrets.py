@@ -3,13 +3,17 @@
 A string next to words such as "secret" or "bearer" is measured by how many
 bytes it adds to its compressed surroundings. The compressor starts from a
 dictionary of common identifiers, so names and prose add little and random keys
-add almost their full length.
+add almost their full length. A single long word that the dictionary lacks does
+so too; strings without digits must therefore also be long when coded by the
+letter pairs of the dictionary, which words of other languages are not.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import log2
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,15 +32,19 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Words that make a neighbouring string suspicious.
-_SENSITIVE = "password|passwd|pwd|secret|token|api_?key|credential|private_?key|bearer|auth"
+_SENSITIVE = "password|passwd|pwd|secret|token|api_?key|credential|private[ _]?key|bearer|auth"
 _NEAR = re.compile(f"(?:{_SENSITIVE})", re.IGNORECASE | re.ASCII)
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Two words with only spaces between them: prose, which ends a list or block of strings.
+_PROSE = re.compile(r"\w[ \t]+\w")
 # A text without a match of this has neither a known shape nor a sensitive word.
 _ANY = f"(?i:{_SENSITIVE})|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}"
 
 BEFORE, AROUND = 48, 256
 # Compressed bits a character must add; random hexadecimal digits add about 4.
 LEAST_BITS = 3.5
+# Bits a letter must take when coded by letter pairs: random letters take about 6, words 4 to 5.
+LEAST_PAIR_BITS = 5.0
 
 # Common identifiers and configuration words that prime the compressor.
 IDENTIFIERS = """
@@ -77,18 +85,33 @@ class Novelty:
 
     def __init__(self, dictionary: str = IDENTIFIERS):
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary.encode()))
+        words = f" {' '.join(dictionary.lower().split())} "
+        self.pairs, self.letters = Counter(zip(words, words[1:])), Counter(words[:-1])
 
     def bits(self, text: str, start: int, end: int) -> float:
         around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode()
         added = len(self.compressor.compress(around + text[start:end].encode())) - len(self.compressor.compress(around))
         return 8 * added / (end - start)
 
+    def pair_bits(self, string: str) -> float:
+        """Bits a letter takes when coded by the one before it; other characters count as spaces."""
+        letters = " " + re.sub("[^a-z]+", " ", string.lower())
+        return sum(-log2((self.pairs[x, y] + 0.3) / (self.letters[x] + 0.3 * 27)) for x, y in zip(letters, letters[1:])) / (len(letters) - 1)
+
     def spans(self, text: str, known: list[Span]) -> list[Span]:
-        """Strings in sensitive context that are new to the compressor and touch no known span."""
+        """Strings in sensitive context that are new to the compressor and touch no known span.
+
+        The context reaches over a whole list or block of strings, up to the next prose.
+        """
         found = []
+        listed = None  # where the last string in sensitive context ended
         for m in _STRING.finditer(text):
-            mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            if mixed and _NEAR.search(text, max(0, m.start() - BEFORE), m.start()):
+            near = _NEAR.search(text, max(0, m.start() - BEFORE), m.start())
+            if not near and (listed is None or _PROSE.search(text, listed, m.start())):
+                listed = None
+                continue
+            listed = m.end()
+            if re.search("[A-Za-z]", m[0]) and (re.search("[0-9]", m[0]) or self.pair_bits(m[0]) >= LEAST_PAIR_BITS):
                 apart = all(m.end() <= s.start or s.end <= m.start() for s in known)
                 if apart and self.bits(text, *m.span()) >= LEAST_BITS:
                     found.append(Span("novel", *m.span()))
