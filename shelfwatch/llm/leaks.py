@@ -31,8 +31,11 @@ ITEMS_PER_PASS = 50_000
 
 
 def most_edits(length: np.ndarray, share: float) -> np.ndarray:
-    """Edits allowed for items of this many words: the share of them, but few enough to leave a run of three."""
-    return np.maximum(0, np.minimum(np.floor(length * share + 1e-9), (length - RUN) // (RUN + 1))).astype(np.int64)
+    """Edits allowed for items of this many words: the share of them, but few enough to leave a run of three.
+
+    n edits leave n + 1 pieces, of which one has three words if the item has 3 n + 3.
+    """
+    return np.maximum(0, np.minimum(np.floor(length * share + 1e-9), (length - RUN) // RUN)).astype(np.int64)
 
 
 def walk_keys(words: np.ndarray, length: np.ndarray, walk: int) -> np.ndarray:
@@ -202,6 +205,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, recall
 
     An item is found if at most ``share`` of its words need editing to match a
     stretch of the text; words are runs of letters and digits in either case.
+    Where so many edits could leave no three words in a row, fewer are allowed:
+    with a share of 0.2, items of five words must match without an edit.
     Documents without a leak, also null and empty texts, have no row. Copies of
     a document each have their own.
     """
