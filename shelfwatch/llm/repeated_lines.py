@@ -2,7 +2,8 @@
 
 Equal lines meet by their hash. For changed lines, every line is represented by
 the hashes of its deletion neighbourhood: the line itself and the line without
-each one of its words. Lines one edit apart share such a hash. Only lines that
+each one of its words. Lines one edit apart share such a hash, with the word left
+out at one place of both, or of only one of them. Only lines that
 have their first or second half in common with another line can be one edit
 apart, so only those are given a neighbourhood; no match is lost.
 
@@ -20,8 +21,6 @@ from shelfwatch.llm.tables import documents, saved
 
 # Shorter lines must be equal to count as repeated.
 LEAST_WORDS = 8
-# A changed word may have at most so many characters.
-LONGEST_WORD = 64
 # Tables of documents to change are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 200_000
 
@@ -51,21 +50,29 @@ def _halves() -> Column:
 
 
 def _neighbourhoods(lines: DataFrame) -> DataFrame:
-    """hash and variant: the line, and the line without each of its words, as hashes."""
+    """hash, variant and gap: the line (gap -1), and the line without each of its words (gap: the word's place), as hashes."""
     place = lambda seed, at: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "word", at), 24)
     words = lines.select("hash", "words", F.posexplode(F.split("line", " ")).alias("at", "word"))
     before = Window.partitionBy("hash").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("hash").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
     whole = Window.partitionBy("hash").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     words = words.select(
-        "hash", "words", "at", F.length("word").alias("chars"),
+        "hash", "words", "at",
         *[place(s, F.col("at")).alias(f"here{s}") for s in (1, 2)], *[place(s, F.col("at") - 1).alias(f"back{s}") for s in (1, 2)],
     )
     left = lambda s: F.coalesce(F.sum(f"here{s}").over(before), F.lit(0)) + F.coalesce(F.sum(f"back{s}").over(after), F.lit(0))
-    summed = words.select("hash", "words", "at", "chars", *[left(s).alias(f"without{s}") for s in (1, 2)], *[F.sum(f"here{s}").over(whole).alias(f"upto{s}") for s in (1, 2)])
-    without = F.when(F.col("chars") <= LONGEST_WORD, F.xxhash64(F.col("words") - 1, "without1", "without2"))
-    full = F.when(F.col("at") == F.col("words") - 1, F.xxhash64("words", "upto1", "upto2"))
-    return summed.select("hash", F.explode(F.array_compact(F.array(without, full))).alias("variant"))
+    summed = words.select("hash", "words", "at", *[left(s).alias(f"without{s}") for s in (1, 2)], *[F.sum(f"here{s}").over(whole).alias(f"upto{s}") for s in (1, 2)])
+    without = F.struct(F.xxhash64(F.col("words") - 1, "without1", "without2").alias("variant"), F.col("at").alias("gap"))
+    full = F.when(F.col("at") == F.col("words") - 1, F.struct(F.xxhash64("words", "upto1", "upto2").alias("variant"), F.lit(-1).alias("gap")))
+    return summed.select("hash", F.explode(F.array_compact(F.array(without, full))).alias("found")).select("hash", "found.*")
+
+
+def _one_word_apart(a: str, b: str) -> Column:
+    """Whether lines a and b are equal after their first differing word, which one of them may lack."""
+    at = f"array_position(zip_with(split({a}, ' '), split({b}, ' '), (x, y) -> x <=> y), false)"
+    rest = lambda line, skip: f"slice(split({line}, ' '), at + {skip}, size(split({line}, ' ')))"
+    same = " OR ".join(f"{rest(a, i)} = {rest(b, j)}" for i, j in ((1, 1), (1, 0), (0, 1)))
+    return F.expr(f"exists(array(cast({at} AS int)), at -> at > 0 AND ({same}))")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared without white space at their ends and ordered by doc_id
     and line_no (from 0). Lines are alike if they are equal or, with eight words
-    or more, if one word of at most 64 characters is added, dropped or replaced.
+    or more, if one word is added, dropped or replaced.
     A line points to the earliest line like it, which may itself point to an
     earlier one. Blank lines don't count. Rows that repeat a doc_id count once
     for each equal line.
@@ -95,10 +102,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "close-texts",
     )
     variants = saved(_neighbourhoods(texts).join(close, "hash"), "line-neighbourhoods")
-    earliest = variants.groupBy("variant").agg(F.min(F.struct("doc_id", "line_no", "hash")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    place = F.struct("doc_id", "line_no", "hash")
+    without = variants.where("gap >= 0")
+    earliest = without.groupBy("variant", "gap").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    replaced = without.join(earliest, ["variant", "gap"]).select("first", place.alias("later"))
+    whole = variants.where("gap < 0").select("variant", place.alias("whole"))
+    added = without.join(whole, "variant").select(F.least("whole", place).alias("first"), F.greatest("whole", place).alias("later"))
     pairs = (
-        variants.join(earliest, "variant")
-        .where("first < struct(doc_id, line_no, hash)")
+        replaced.union(added)
+        .where("first < later")
+        .select("first", F.col("later.hash").alias("hash"))
         .groupBy("hash")
         .agg(F.min("first").alias("first"))
         .select("hash", F.col("first.hash").alias("first_hash"))
@@ -106,7 +119,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     checked = (
         pairs.join(texts.select("hash", "line"), "hash")
         .join(texts.select(F.col("hash").alias("first_hash"), F.col("line").alias("first_line"), F.struct("doc_id", "line_no").alias("near")), "first_hash")
-        .where(F.levenshtein("line", "first_line", LONGEST_WORD + 1) >= 0)
+        .where(_one_word_apart("line", "first_line"))
         .select("hash", "near")
     )
     keep = distinct.join(checked, "hash", "left").where("copies > 1 OR near IS NOT NULL").select("hash", F.coalesce("near", F.struct("doc_id", "line_no")).alias("keep"))

@@ -90,6 +90,18 @@ def test_repeated_lines(spark):
     }
 
 
+def test_repeated_lines_count_edits_in_words(spark):
+    line = "one two three four five six seven eight nine"
+    moved = "two three four five one six seven eight nine"
+    link = "http://h/" + "x" * 200
+    docs = [
+        (1, line), (2, moved), (3, moved.replace("one", "1")), (4, line.replace("nine", link)), (5, f"{link} {line}"),
+        (6, "a b c d e f g h i"), (7, "a b c d e f g h"), (8, "a b c d e f g h " + link),
+    ]
+    got = {r.doc_id: r.removed for r in without_repeated_lines(make(spark, docs)).collect()}
+    assert got == {1: [], 2: [], 3: [0], 4: [0], 5: [0], 6: [], 7: [0], 8: [0]}
+
+
 def test_empty_tables(spark):
     none = make(spark, [])
     for operator in (exact_copies, near_copies, without_copies, without_repeated_lines):
