@@ -4,7 +4,6 @@ from shelfwatch.functions.columns import (
     bounded_broadcast,
     clip,
     exact_mean,
-    exact_money,
     exact_sum,
     file_date,
     keyed_unit,
@@ -19,7 +18,6 @@ __all__ = [
     "bounded_broadcast",
     "clip",
     "exact_mean",
-    "exact_money",
     "exact_sum",
     "file_date",
     "keyed_unit",

@@ -6,7 +6,7 @@ code generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Weekday labels in Spark's dayofweek numbering, 1 = Sunday to 7 = Saturday.
@@ -49,14 +49,30 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     return F.round(_col(c).cast("double"), digits)
 
 
-def exact_money(c: Column | str) -> Column:
-    """A money value as a decimal with 12 places, whose sums don't depend on row order."""
-    return _col(c).cast("decimal(28,12)")
+# Money is summed in steps of 2^30 millionths, in millionths, and in millionths of a millionth.
+_MILLION = 1e6
+_STEP = float(1 << 30)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of money values, exact to 12 places and below 10^26, as a double."""
-    return F.sum(exact_money(c)).cast("double")
+def exact_sum(c: Column | str, window: WindowSpec | None = None) -> Column:
+    """Sum of money values that does not depend on row order, as a double.
+
+    A value is split into whole numbers that add up without rounding: its
+    millionths, in two parts, and what a millionth leaves over, unless that is
+    only the rounding of the value itself. No value is an error: above 10^300 the
+    sum is infinite. Sums are exact below 10^19; beyond, as with plain sums, the
+    last digits may differ. ``window`` makes it a running or window sum.
+    """
+    millionths = _col(c).cast("double") * _MILLION
+    finite = F.abs(millionths) < 1e306
+    scaled = F.when(finite, millionths)
+    units = F.rint(scaled)
+    low = units % _STEP
+    rest = F.when(F.abs(scaled - units) > F.abs(units) * 2.0**-50, F.rint((scaled - units) * _MILLION)).otherwise(F.lit(0.0))
+    parts = [F.sum(F.when(finite, units - low).otherwise(millionths)), F.sum(low.cast("long")), F.sum(F.when(finite, rest).cast("long"))]
+    high, low, rest = parts if window is None else [part.over(window) for part in parts]
+    zero = F.lit(0)
+    return (high + F.coalesce(low, zero)) / _MILLION + F.coalesce(rest, zero) / (_MILLION * _MILLION)
 
 
 def exact_mean(c: Column | str) -> Column:

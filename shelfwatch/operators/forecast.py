@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import clip, exact_money, lower_quantile
+from shelfwatch.functions import clip, exact_sum, lower_quantile
 from shelfwatch.operators.history import DAILY_HISTORY_SQL
 from shelfwatch.operators.profile import PRODUCT_STATS_SQL
 
@@ -83,18 +83,18 @@ def trend_projection(
     get no row; the plain sums aggregate map-side.
     """
     x = F.datediff(m, F.col("tbl_dt")).cast("bigint")
-    y = exact_money("daily_sales")
+    y = F.col("daily_sales")
     window_rows = capped.filter(
         F.col("tbl_dt").isNotNull() & (F.col("tbl_dt") >= F.date_sub(m, cfg.trend_window_days))
     ).select(*scope, "StockCode", x.alias("x"), y.alias("y"))
-    # Integer and decimal sums are exact, so the fit does not depend on the
+    # These sums are exact, so the fit does not depend on the
     # order rows are added in.
     sums = window_rows.groupBy(*scope, "StockCode").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.sum("x").alias("sx"),
-        F.sum("y").cast("double").alias("sy"),
+        exact_sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x").cast("decimal(6,0)") * F.col("y")).cast("double").alias("sxy"),
+        exact_sum(F.col("x") * F.col("y")).alias("sxy"),
     )
     numerator = F.col("sy") * F.col("sxx") - F.col("sx") * F.col("sxy")
     denominator = F.col("n_days") * F.col("sxx") - F.col("sx") * F.col("sx")

@@ -210,12 +210,12 @@ UTC_DAY_SQL = "CAST(timezone('UTC', InvoiceDate) AS DATE)"
 
 
 def exact_money_sql(x: str) -> str:
-    """SQL of :func:`shelfwatch.functions.exact_money`; by way of text, as only that keeps every digit."""
+    """SQL of an amount as a decimal with 12 places; by way of text, as only that keeps every digit."""
     return f"CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(28, 12))"
 
 
 def exact_sum_sql(x: str) -> str:
-    """SQL of :func:`shelfwatch.functions.exact_sum`."""
+    """SQL of :func:`shelfwatch.functions.exact_sum` for amounts below 10^16."""
     return f"CAST(SUM({exact_money_sql(x)}) AS DOUBLE)"
 
 

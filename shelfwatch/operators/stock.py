@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import exact_money, exact_sum
+from shelfwatch.functions import exact_sum
 from shelfwatch.operators.history import DAILY_HISTORY_SQL, exact_sum_sql
 from shelfwatch.operators.inventory import BALANCE_FROM_COUNTS_SQL, COVER_SQL, keyed_cover
 
@@ -25,17 +25,17 @@ def stock_movements(balances: DataFrame, history: DataFrame) -> DataFrame:
         "StockCode", F.col("observation_date").alias("day"), F.col("current_balance").alias("balance")
     )
     sold = history.filter(F.col("tbl_dt").isNotNull()).select(
-        "StockCode", F.col("tbl_dt").alias("day"), exact_money("daily_sales").alias("sold")
+        "StockCode", F.col("tbl_dt").alias("day"), F.col("daily_sales").alias("sold")
     )
     along = Window.partitionBy("StockCode").orderBy("day")
     days = (
         counted.unionByName(sold, allowMissingColumns=True)
         .groupBy("StockCode", "day")
-        .agg(F.max("balance").alias("balance"), F.sum("sold").alias("sold"))
-        .withColumn("sold", F.sum(F.coalesce("sold", F.lit(0))).over(along))
+        .agg(F.max("balance").alias("balance"), exact_sum("sold").alias("sold"))
+        .withColumn("sold", exact_sum(F.coalesce("sold", F.lit(0)), along))
         .filter(F.col("balance").isNotNull())
     )
-    sales = (F.col("sold") - F.lag("sold").over(along)).cast("double")
+    sales = F.col("sold") - F.lag("sold").over(along)
     return (
         days.select(
             "StockCode",

@@ -21,12 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import exact_money
+from shelfwatch.functions import exact_sum
 from shelfwatch.operators.history import clean_sales_lines
 from shelfwatch.sources.paths import work_root
 
-# Totals stay decimals, so adding a batch gives the same sum as one pass over all lines.
-TOTALS_SCHEMA = "StockCode string, total decimal(38,12), batch bigint, tbl_dt date"
+TOTALS_SCHEMA = "StockCode string, total double, batch bigint, tbl_dt date"
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def write_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
     received = (
         clean_sales_lines(fresh)
         .groupBy("StockCode", "tbl_dt")
-        .agg(F.sum(exact_money("line_revenue")).alias("total"))
+        .agg(exact_sum("line_revenue").alias("total"))
         .checkpoint(eager=True)
     )
     # The days touched, at most one value per calendar day, prune the stored totals to their folders.
@@ -90,7 +89,7 @@ def write_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
     both = _current(stored).withColumn("new", F.lit(False)).unionByName(received.withColumn("new", F.lit(True)))
     changed = (
         both.groupBy("StockCode", "tbl_dt")
-        .agg(F.sum("total").cast("decimal(38,12)").alias("total"), F.max("new").alias("new"))
+        .agg(exact_sum("total").alias("total"), F.max("new").alias("new"))
         .filter("new")
         .drop("new")
     )
@@ -116,4 +115,4 @@ def apply_batch(spark: SparkSession, store: HistoryStore, batch_lines: DataFrame
 
 def read_history(spark: SparkSession, store: HistoryStore) -> DataFrame:
     totals = _read_or_empty(spark, store.totals, TOTALS_SCHEMA).filter(F.col("batch") <= last_batch(spark, store))
-    return _current(totals).select("StockCode", "tbl_dt", F.col("total").cast("double").alias("daily_sales"))
+    return _current(totals).select("StockCode", "tbl_dt", F.col("total").alias("daily_sales"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import bounded_broadcast, exact_money
+from shelfwatch.functions import bounded_broadcast, exact_sum
 from shelfwatch.operators.history import clean_sales_lines
 from shelfwatch.plans.backfill import MAX_BROADCAST_RUN_DATES, chain_by_scope, production_runs
 from shelfwatch.plans.schedule import first_uploads
@@ -30,10 +30,10 @@ def history_by_version(lines: DataFrame, landing_log: DataFrame, runs: DataFrame
         clean_sales_lines(lines)
         .filter(F.col("tbl_dt").isNotNull())
         .groupBy("StockCode", "tbl_dt", "file_name")
-        .agg(F.sum(exact_money("line_revenue")).alias("total"))
+        .agg(exact_sum("line_revenue").alias("total"))
         .join(first_uploads(landing_log), "file_name", "left")
         .groupBy("StockCode", "tbl_dt", "first_landed_at")
-        .agg(F.sum("total").alias("total"))
+        .agg(exact_sum("total").alias("total"))
     )
     seen = F.col("first_landed_at") <= F.col("requested_at")
     versions = F.when(seen, F.array(F.lit("restated"), F.lit("published"))).otherwise(F.array(F.lit("restated")))
@@ -41,7 +41,7 @@ def history_by_version(lines: DataFrame, landing_log: DataFrame, runs: DataFrame
         landed.join(bounded_broadcast(runs, MAX_BROADCAST_RUN_DATES), landed["tbl_dt"] <= runs["run_date"])
         .select("run_id", "run_date", F.explode(versions).alias("version"), "StockCode", "tbl_dt", "total")
         .groupBy(*SCOPE, "StockCode", "tbl_dt")
-        .agg(F.sum("total").cast("double").alias("daily_sales"))
+        .agg(exact_sum("total").alias("daily_sales"))
     )
 
 
