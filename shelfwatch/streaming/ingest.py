@@ -13,8 +13,9 @@ Files are read as whole lines, without the first one of each file, and split
 with the same CSV rules as :mod:`shelfwatch.sources.csv`, so both feeds share one
 parser and malformed lines can be reported.
 
-When the feed gains columns, name them in ``added`` from then on. The table and
-its progress stay as they are: older files and rows have NULL there.
+Feeds gain columns after the eight fields. Each run first notes the headers of
+new files, and every line is then read by the header of its own file. The table
+and its progress stay as they are: rows of files without a column have NULL there.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfwatch.functions import utc_date
+from shelfwatch.functions import bounded_broadcast, utc_date
 from shelfwatch.operators.history import SALES_FIELDS
 from shelfwatch.sources.csv import faulty_lines, split_fields, type_sales_fields
 
@@ -39,6 +40,8 @@ RAW_SCHEMA = (
 # A re-uploaded name must be skipped however late it comes back, so the file
 # source keeps every name it has taken instead of forgetting them after a week.
 SEEN_FILES_AGE = "36500d"
+# Most file names sent to all tasks with the layout of their files.
+MAX_BROADCAST_FILES = 100_000
 
 
 # A separator and quote that never occur in text, so each line is read as one field.
@@ -92,18 +95,57 @@ def append_partitioned(sales: DataFrame, path: str) -> None:
     sales.write.mode("append").partitionBy("tbl_dt").parquet(path)
 
 
+def landed_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream of (source_file, extra): what each newly landed file calls its columns after the eighth.
+
+    A column without a name, or with the name of another column of the table, is called
+    after its position. One task holds one file at a time.
+    """
+    files = spark.readStream.option("maxFileAge", SEEN_FILES_AGE).text(landing_dir, wholetext=True)
+    header = F.regexp_replace(F.substring_index("value", "\n", 1), "[\r\ufeff]", "")
+    names = F.slice(F.split(header, ","), len(SALES_FIELDS) + 1, 10_000)
+    taken = [c.lower() for c in RAW_COLUMNS]
+
+    def named(text: Column, i: Column) -> Column:
+        name = F.btrim(text, F.lit('" '))
+        return F.when((name == "") | F.lower(name).isin(taken), F.concat(F.lit("column_"), (i + len(SALES_FIELDS) + 1).cast("string"))).otherwise(name)
+
+    return files.select(F.col("_metadata.file_name").alias("source_file"), F.transform(names, named).alias("extra"))
+
+
+def feed_columns(headers: DataFrame) -> list[str]:
+    """All column names after the eight fields, in the order files introduced them; case does not tell names apart."""
+    each = headers.select("source_file", F.posexplode("extra").alias("at", "name"))
+    first = each.groupBy(F.lower("name").alias("key")).agg(F.min(F.struct("source_file", "at", "name")).alias("first"))
+    return [row.name for row in first.orderBy("first").select("first.name").collect()]
+
+
 def _raw_columns(added: Sequence[str]) -> list[str]:
     """The eight fields, then added columns, then lineage."""
     return [*SALES_FIELDS, *added, *RAW_COLUMNS[len(SALES_FIELDS) :]]
 
 
-def sales_rows_from_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+def sales_rows_from_lines(lines: DataFrame, added: Sequence[str] = (), headers: DataFrame | None = None) -> DataFrame:
     """Typed sales rows with lineage from (source_file, line); empty lines dropped.
 
-    ``added`` names the text columns that follow the eight fields in newer files.
+    ``added`` names the text columns after the eight fields. ``headers``
+    (source_file, extra) tells where each file has them; files it does not list
+    have them in the order of ``added``.
     """
     data = lines.filter(F.col("line") != "")
-    fields = data.select("source_file", split_fields(F.col("line"), added).alias("_f")).select("source_file", "_f.*")
+    if headers is None or not added:
+        fields = data.select("source_file", split_fields(F.col("line"), added).alias("_f")).select("source_file", "_f.*")
+    else:
+        order = F.array(*[F.lit(name.lower()) for name in added])
+        widest = max(len(added), headers.agg(F.max(F.size("extra"))).first()[0] or 0)
+        places = [f"_extra{i}" for i in range(widest)]
+        by_file = bounded_broadcast(headers.select("source_file", F.transform("extra", F.lower).alias("_names")), MAX_BROADCAST_FILES)
+        split = data.join(by_file, "source_file", "left").select(
+            "source_file", F.coalesce("_names", order).alias("_names"), split_fields(F.col("line"), places).alias("_f")
+        )
+        extra = F.array(*[F.col(f"_f.{place}") for place in places])
+        value = lambda name: F.get(extra, (F.array_position("_names", name.lower()) - 1).cast("int"))
+        fields = split.select("source_file", *[f"_f.{c}" for c in SALES_FIELDS], *[value(name).alias(name) for name in added])
     return add_lineage(type_sales_fields(fields), F.col("source_file")).select(*_raw_columns(added))
 
 
@@ -133,6 +175,10 @@ class RawTable:
     def progress(self) -> str:
         return f"{self.root}/gen={self.generation}/progress"
 
+    @property
+    def headers_path(self) -> str:
+        return f"{self.root}/gen={self.generation}/headers"
+
     @property
     def rejects_path(self) -> str:
         return f"{self.root}/gen={self.generation}/malformed"
@@ -169,14 +215,26 @@ def ingest_new_files(
     """Append every file of ``landing_dir`` not taken before, then stop.
 
     Blocks until the run has finished, so later steps never read a half
-    loaded table. With ``report_malformed`` the lines that do not fit the
+    loaded table. Columns that files have after the eight fields are kept under
+    the names of their headers. With ``report_malformed`` the lines that do not fit the
     eight-field schema are appended to the table's malformed-lines folder by a second
-    query with its own progress. ``added`` names columns that newer files have
-    after the eight fields; it may be given from any run on.
+    query with its own progress. ``added`` names further columns, for files that
+    land between the look at the headers and the load.
     """
+    seen = (
+        landed_headers(spark, landing_dir)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{table.progress}/headers")
+        .trigger(availableNow=True)
+        .start(table.headers_path)
+    )
+    seen.awaitTermination()
+    headers = spark.read.schema("source_file string, extra array<string>").parquet(table.headers_path)
+    known = feed_columns(headers)
+    added = [*known, *[c for c in added if c.lower() not in {k.lower() for k in known}]]
     lines = landed_lines_stream(spark, landing_dir)
     query = (
-        sales_rows_from_lines(lines, added)
+        sales_rows_from_lines(lines, added, headers)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{table.progress}/sales")
         .partitionBy("tbl_dt")

@@ -148,3 +148,22 @@ def test_a_ninth_column_and_a_restart_after_a_stop(spark, scratch):
         ("1", ""), ("2", ""), ("3", ""), ("4", ""), ("5", ""), ("6", ""), ("7", "a, b"), ("7", "guest"), ("8", ""), ("InvoiceNo", ""),
     ]
     assert [r.line for r in spark.read.parquet(table.rejects_path).collect()] == [HEADER]
+
+
+def test_every_file_is_read_by_its_own_header(spark, scratch):
+    # Made-up files: the feed gains columns, reorders them, and leaves one unnamed.
+    landing, root = f"{scratch}/landing", f"{scratch}/raw"
+    write_file(landing, "a.csv", DAY1)
+    database = "daily_" + uuid.uuid4().hex[:8]
+    run = lambda: daily.run_daily(spark, daily.DailyTargets(landing, ingest.RawTable(root), database), "2024-01-01", "dev")
+    run()
+    line = "{},Q1,Z,1,2024-01-03 10:00:00,4,,UK"
+    write_file(landing, "b.csv", [line.format(10) + ",guest"], header=f"{HEADER},CustomerType")
+    write_file(landing, "c.csv", [line.format(11) + ",north,member"], header=f'{HEADER},Region,"customertype"')
+    write_file(landing, "d.csv", [line.format(12) + ",x,y,1", line.format(13)], header=f"{HEADER},,Country,Region")
+    run()
+    expected = {"10": ("guest", None, None, None), "11": ("member", "north", None, None), "12": (None, "1", "x", "y"), "13": (None,) * 4, "1": (None,) * 4}
+    _, rebuilt = ingest.rebuild_raw_table(spark, landing, root, dry_run=False)
+    for table in (spark.table(f"{database}.sales"), ingest.read_raw_table(spark, ingest.RawTable(root)), ingest.read_raw_table(spark, rebuilt)):
+        got = {r.InvoiceNo: (r.CustomerType, r.Region, r.column_9, r.column_10) for r in table.collect()}
+        assert len(got) == 7 and {k: got[k] for k in expected} == expected
