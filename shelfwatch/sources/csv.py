@@ -16,6 +16,7 @@ string, which is how the writer here keeps NULL and empty text apart.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import utc_date
 from shelfwatch.operators.history import SALES_FIELDS
 
+log = logging.getLogger("shelfwatch.files")
+
 TEXT_SCHEMA = ", ".join(f"{name} string" for name in SALES_FIELDS)
 SALES_SCHEMA = (
     "InvoiceNo string, StockCode string, Description string, Quantity int, "
@@ -156,7 +159,7 @@ def split_by_date(lines: DataFrame, out_dir: str) -> int:
     Lines without a sale time are dropped. Each day's lines go to one file in
     ``<out_dir>/sale_date=<day>/``; shuffling on the day keeps a day in a single
     task, and values are quoted so commas, quotes, tabs and surrounding spaces
-    survive. Returns the number of days written.
+    survive. Returns and logs the number of days written.
     """
     dated = lines.select(*SALES_FIELDS).withColumn("sale_date", utc_date("InvoiceDate")).filter(
         F.col("sale_date").isNotNull()
@@ -170,7 +173,9 @@ def split_by_date(lines: DataFrame, out_dir: str) -> int:
     )
     # Count the day folders from the file listing; no data is read back.
     written = lines.sparkSession.read.text(out_dir).inputFiles()
-    return len({path.split("sale_date=", 1)[1].split("/", 1)[0] for path in written})
+    days = len({path.split("sale_date=", 1)[1].split("/", 1)[0] for path in written})
+    log.info("days_written=%d folder=%s", days, out_dir)
+    return days
 
 
 def read_split_files(spark: SparkSession, out_dir: str) -> DataFrame:
