@@ -18,14 +18,20 @@ RING_BITS = 12
 
 
 def ring(spark: SparkSession, shards: int, points: int) -> DataFrame:
-    """The shard that owns each place of the ring: place, home. Always 2^12 rows."""
+    """The shard that owns each place of the ring: place, home. Always 2^12 rows.
+
+    A point's place depends on its shard and number alone, so one more shard
+    only adds its own points.
+    """
     places = spark.range(1 << RING_BITS).select(F.col("id").alias("place"))
+    point = [F.col("shard"), F.floor(F.col("id") / shards)]
     owners = (
         spark.range(shards * points)
+        .withColumn("shard", (F.col("id") % shards).cast("int"))
         .select(
-            F.shiftrightunsigned(F.xxhash64(F.lit("ring point"), "id"), 64 - RING_BITS).alias("place"),
-            (F.col("id") % shards).cast("int").alias("shard"),
-            F.xxhash64("id").alias("draw"),
+            F.shiftrightunsigned(F.xxhash64(F.lit("ring point"), *point), 64 - RING_BITS).alias("place"),
+            "shard",
+            F.xxhash64(F.lit("draw"), *point).alias("draw"),
         )
         .groupBy("place")
         .agg(F.min_by("shard", "draw").alias("shard"))
@@ -81,7 +87,7 @@ def _walk(cells: DataFrame, owners: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, points: int = 32, cell_rows: int = 20_000) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, points: int = 128, cell_rows: int = 20_000) -> DataFrame:
     """Give every row a shard and a slot in it; shard row counts differ by one at most.
 
     Equal texts share a place on the ring and are seated before texts that

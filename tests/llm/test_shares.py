@@ -3,6 +3,8 @@
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from shelfwatch.llm.mixing import mix_documents, mix_sizes
 from shelfwatch.llm.sharding import shard_documents
 
@@ -26,6 +28,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(shard_documents(docs(spark, rows[:3])).collect()) == 3
 
 
+def test_one_more_shard_moves_few_rows(spark):
+    rows = docs(spark, [(i, f"text {i}", None) for i in range(20_000)])
+    before, after = (shard_documents(rows, n).select("doc_id", F.col("shard").alias(name)) for n, name in ((16, "a"), (17, "b")))
+    moves = before.join(after, "doc_id").where("a != b").groupBy((F.col("b") < 16).alias("among_old")).count().collect()
+    moved = {r.among_old: r["count"] / 20_000 for r in moves}
+    # The new shard must take 1 row in 17; hardly any other moves.
+    assert 0.05 < moved[False] < 0.07 and moved[True] < 0.05
+
+
 def test_a_hot_text_fills_several_shards(spark):
     got = shard_documents(docs(spark, [(i, "same" if i % 3 else f"t{i}", None) for i in range(900)]), cell_rows=40).groupBy("shard").count().collect()
     assert {r["count"] for r in got} == {56, 57}
