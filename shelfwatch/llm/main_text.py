@@ -39,16 +39,22 @@ LABELS = set(
     "menu modal nav navbar navigation newsletter notice popup promo promotion related replies respond share sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Elements that hold blocks; a heading, paragraph or phrase is text, whatever its class or id says.
+CONTAINERS = set("div section ul ol dl table details figure fieldset center address".split())
+# Inside an article a class must say nothing else than furniture ("share-buttons", not "share-price"), and an id is mostly a section's name.
+PLAIN = set("area bar block box body btn button buttons container content form group inner item items link links list outer section signup slot unit widget wrap wrapper".split())
+COMMENTS = set("comment comments disqus replies respond".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 
 class _Lines(HTMLParser):
     """Text lines of a page, each marked a (in the article), f (furniture) or o (open)."""
 
-    def __init__(self, left_open: frozenset[int] = frozenset()) -> None:
-        """left_open: the numbers of start tags without an end tag."""
+    def __init__(self, left_open: frozenset[int] = frozenset(), read_forms: bool = False) -> None:
+        """left_open: the numbers of start tags without an end tag; read_forms: whether a form can hold the text."""
         super().__init__(convert_charrefs=True)
         self.left_open = left_open
+        self.read_forms = read_forms
         self.tags = 0
         self.unclosed: dict[str, list[int]] = {}
         self.lines: list[str] = []
@@ -68,17 +74,25 @@ class _Lines(HTMLParser):
             self.marks.append("f" if self.skipped else "a" if self.article else "o")
 
     def furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag == "form" and self.read_forms:
+            return False
         if tag in FURNITURE or tag == "header" and not self.article:
             return True
-        if tag in ("html", "body") or tag in ARTICLE:
-            return False
         for name, value in attrs:
-            if value and name in ("class", "id") and LABELS.intersection(re.split(r"[^a-z0-9]+", value.lower())):
+            if value and name == "role" and value.lower() in ROLES and tag not in ("html", "body") and tag not in ARTICLE:
                 return True
-            if value and name == "role" and value.lower() in ROLES:
+            if value and name in ("class", "id") and tag in CONTAINERS and self.labelled(name, value.lower()):
                 return True
         return False
 
+    def labelled(self, name: str, value: str) -> bool:
+        """Whether a container's class or id marks it as furniture."""
+        if not self.article:
+            return not LABELS.isdisjoint(re.split(r"[^a-z0-9]+", value))
+        known = LABELS if name == "class" else COMMENTS
+        words = [set(re.split(r"[^a-z0-9]+", label)) for label in value.split()]
+        return any(w & known and w <= known | PLAIN for w in words)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BREAKS or tag in FURNITURE:
             self.flush()
@@ -91,7 +105,7 @@ class _Lines(HTMLParser):
         if self.skipped:
             if tag == self.skipped:
                 self.depth += 1
-            elif tag == "body" or tag in ARTICLE and not self.article and self.ends:
+            elif tag == "body" or tag in ARTICLE and not self.article and (self.ends or self.skipped == "form"):
                 self.skipped = ""
             elif tag in ARTICLE:
                 self.inner += 1
@@ -129,11 +143,13 @@ def page_lines(html: str | None) -> tuple[str, str]:
     parser = _parsed(html or "", frozenset())
     if parser.skipped and parser.hidden:  # furniture without an end tag would hide the article after it
         parser = _parsed(html or "", frozenset(n for found in parser.unclosed.values() for n in found))
+    if parser.lines and set(parser.marks) == {"f"}:  # a form around the whole page hides all of it
+        parser = _parsed(html or "", parser.left_open, read_forms=True)
     return "\n".join(parser.lines), "".join(parser.marks)
 
 
-def _parsed(html: str, left_open: frozenset[int]) -> _Lines:
-    parser = _Lines(left_open)
+def _parsed(html: str, left_open: frozenset[int], read_forms: bool = False) -> _Lines:
+    parser = _Lines(left_open, read_forms)
     parser.feed(html)
     parser.close()
     parser.flush()
