@@ -31,6 +31,8 @@ PERCENT = 80
 # A text's sketch has a bit for each stretch of the hash range: whether an odd number of its shared shingles fall there.
 SKETCH_BITS = 1024
 LOW = U64(0xFFFFFFFF)
+# Shingles handled together in one task.
+PART_SHINGLES = 4_000_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -139,9 +141,13 @@ def _searching(table: pa.Table) -> pa.Table:
     )
 
 
-def searching_texts(texts: DataFrame) -> DataFrame:
-    """sketch, key, n, own, need, prefix and shingles of every distinct text that shares enough to have a partner."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def searching_texts(texts: DataFrame, shingles: int) -> DataFrame:
+    """sketch, key, n, own, need, prefix and shingles of every distinct text that shares enough to have a partner.
+
+    ``shingles`` is the number of all texts' shingles together; it decides into
+    how many parts they are dealt, so that none grows with the corpus.
+    """
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shingles // PART_SHINGLES))
     packed = "keys binary, sizes binary, runs binary"
     return (
         texts.select(F.col("text").cast("string").alias("text"))
@@ -234,7 +240,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     profiles = saved(texts.mapInArrow(_profiles, f"doc_id {kind}, n_shingles long, key long"), "profiles")
-    roots = linked_texts(saved(searching_texts(texts), "searching-texts"))
+    shingles = profiles.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    roots = linked_texts(saved(searching_texts(texts, shingles), "searching-texts"))
     placed = profiles.join(roots.withColumnRenamed("node", "key"), "key", "left").select("doc_id", "n_shingles", F.coalesce("root", "key").alias("root"))
     placed = saved(placed, "groups")
     smallest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("held")).where("held > 1")
