@@ -94,8 +94,8 @@ def fit_languages(profiles: np.ndarray, names: np.ndarray, rounds: int = 300) ->
     """Fit all bits' classifiers at once; every language has the same weight, however many texts it has."""
     languages, own, held = np.unique(names, return_inverse=True, return_counts=True)
     code = codewords(len(languages))
-    target, weight = code[own], (1 / held[own] / len(languages))[:, None]
-    params = {"w": np.zeros((BUCKETS, code.shape[1])), "b": np.zeros(code.shape[1])}
+    target, weight = code[own].astype(np.float32), (1 / held[own] / max(len(languages), 1))[:, None].astype(np.float32)
+    params = {"w": np.zeros((BUCKETS, code.shape[1]), np.float32), "b": np.zeros(code.shape[1], np.float32)}
     adam = Adam(params, 0.1)
     for _ in range(rounds):
         margin = profiles @ params["w"] + params["b"]
