@@ -293,7 +293,6 @@ def rebuild_raw_table(spark: SparkSession, landing_dir: str, root: str, dry_run:
     if dry_run:
         return report, current
     fresh = current.next_generation()
-    report = report.cache()
-    report.count()
+    report = spark.createDataFrame(report.collect(), report.schema)  # one row
     ingest_new_files(spark, landing_dir, fresh)
     return report, fresh

@@ -167,3 +167,24 @@ def test_every_file_is_read_by_its_own_header(spark, scratch):
     for table in (spark.table(f"{database}.sales"), ingest.read_raw_table(spark, ingest.RawTable(root)), ingest.read_raw_table(spark, rebuilt)):
         got = {r.InvoiceNo: (r.CustomerType, r.Region, r.column_9, r.column_10) for r in table.collect()}
         assert len(got) == 7 and {k: got[k] for k in expected} == expected
+
+
+def test_folded_batches_are_read_no_more(spark, scratch):
+    schema = "file_name string, StockCode string, Quantity int, UnitPrice double, InvoiceDate timestamp"
+    store, rows = merge.HistoryStore(f"{scratch}/store"), []
+    history = lambda: {(r.StockCode, r.tbl_dt): r.daily_sales for r in merge.read_history(spark, store).collect()}
+    for k in range(8):
+        day = None if k == 3 else dt.datetime(2024, 1, 1 + k % 3, 10)
+        rows.append((f"f{k}.csv", f"P{k % 2}", k + 1, 1.5, day))
+        merge.apply_batch(spark, store, spark.createDataFrame(rows, schema), fold_after=3)
+    lines = spark.createDataFrame(rows, schema)
+    assert history() == {(r.StockCode, r.tbl_dt): r.daily_sales for r in daily_history(lines).collect()}
+    batches = merge.finished_batches(spark, store)
+    assert len(batches) <= 3 and batches.stop > 9
+    assert all(int(f.split("batch=")[1].split("/")[0]) in batches for f in merge.read_history(spark, store).inputFiles())
+    # Files of folded batches are still known, and a fold that stopped before its commit does no harm.
+    merge.apply_batch(spark, store, lines)
+    merge._write(store, batches.stop, spark.createDataFrame([], merge.TOTALS_SCHEMA).drop("batch"), lines.select("file_name"))
+    assert merge.finished_batches(spark, store) == batches
+    merge.apply_batch(spark, store, spark.createDataFrame([("new.csv", "P0", 1, 2.0, None)], schema))
+    assert history()["P0", None] == 2.0 and len(history()) == len({(r[1], r[4]) for r in rows}) + 1
