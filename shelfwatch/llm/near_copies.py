@@ -152,8 +152,10 @@ def searching_texts(texts: DataFrame, shingles: int) -> DataFrame:
     return (
         texts.select(F.col("text").cast("string").alias("text"))
         .mapInArrow(partial(_shingles, parts=parts), f"part int, tokens binary, {packed}")
+        .repartition(parts, "part")
         .groupBy("part")
         .applyInArrow(lambda table: _shared(table, parts), f"part int, origin int, tokens binary, holders binary, {packed}")
+        .repartition(parts, "part")
         .groupBy("part")
         .applyInArrow(_searching, "sketch array<long>, key long, n long, own long, need long, prefix array<long>, shingles array<long>")
     )
