@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import backtest, comparison, forecast, history, inventory, profile, reports, stock
+from shelfwatch.operators import backtest, companions, comparison, corrections, forecast, gaps, history, inventory, profile, reports, stock
 from shelfwatch.plans import backfill, chain, restatements, schedule
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
@@ -64,6 +64,23 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_lines(_lines(spark, data_dir))
 
 
+def mispriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.mispriced_lines(_lines(spark, data_dir))
+
+
+def net_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales without cancelled lines; how many returns were matched goes to the log."""
+    lines = _lines(spark, data_dir)
+    paths.work_root(spark)
+    net = corrections.net_daily_history(lines).checkpoint()
+    log.info("returns: %s", corrections.return_totals(lines, net).first().asDict())
+    return net
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.suspected_stockouts(_stored_history(spark, data_dir))
+
+
 # Product profile
 
 
@@ -166,6 +183,17 @@ def count_vs_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.count_vs_standin(balance_from_counts(spark, data_dir), _stored_history(spark, data_dir))
 
 
+def run_out_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = _chain(spark, data_dir)
+    return stock.run_out_dates(balance_from_counts(spark, data_dir), frames.forecast, frames.accuracy, chain.anchor_literal(frames.history))
+
+
+def oos_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths.work_root(spark)
+    lines = _lines(spark, data_dir)
+    return companions.oos_companions(companions.basket_items(lines).checkpoint(), chain.build_chain(lines).kpis)
+
+
 def oos_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chain(spark, data_dir).kpis
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
@@ -85,6 +85,46 @@ def count_vs_standin(balances: DataFrame, history: DataFrame, cfg: OosConfig = D
     )
 
 
+def run_out_dates(balances: DataFrame, forecast: DataFrame, accuracy: DataFrame, m: Column) -> DataFrame:
+    """The date on which each product counted on day ``m`` runs out, if nothing is delivered.
+
+    Demand repeats weekly: the weekday forecast times the bias correction, and 0
+    for products that never sold. A product runs out on the first day after m on
+    which the demand added up exceeds its balance; a negative balance has run
+    out at once. All but the last weeks are skipped by division, so years of
+    cover cost no more than days. The date is NULL if there is none up to the
+    year 9999.
+    """
+    nth = F.pmod(F.col("dow") - F.dayofweek(F.date_add(m, 1)), F.lit(7)).alias("nth")
+    demand = F.col("forecast") * F.coalesce(F.col("bias_correction"), F.lit(1.0))
+    weeks = (
+        forecast.join(accuracy.select("StockCode", "bias_correction"), "StockCode", "left")
+        .groupBy("StockCode")
+        .agg(F.sort_array(F.collect_list(F.struct(nth, demand.alias("demand")))).getField("demand").alias("_week"))
+    )
+    balance, weekly, skipped = F.col("current_balance"), F.col("weekly_demand"), F.col("_skipped")
+    add_up = lambda days: F.aggregate(days, F.lit(0.0), lambda total, day: total + day)
+    # Three weeks from the last one skipped hold the day, however the division rounds.
+    later = F.transform(F.sequence(F.lit(1), F.lit(21)), lambda i: (
+        (skipped + F.floor((i - 1) / 7)) * weekly + add_up(F.slice("_week", 1, (i - 1) % 7 + 1)) > balance
+    ))
+    day = F.nullif(F.array_position(later, True), F.lit(0)) + skipped * 7
+    last = F.datediff(F.lit("9999-12-31").cast("date"), m)
+    return (
+        balances.filter((F.col("observation_date") == m) & balance.isNotNull())
+        .join(weeks, "StockCode", "left")
+        .withColumn("_week", F.coalesce("_week", F.array_repeat(F.lit(0.0), 7)))
+        .withColumn("weekly_demand", add_up(F.col("_week")))
+        .withColumn("_skipped", F.greatest(F.lit(0), F.floor(F.least(F.coalesce(F.try_divide(balance, weekly), F.lit(0.0)), F.lit(1e9))) - 1))
+        .withColumn("_day", day)
+        .withColumn("_day", F.when(F.col("_day") <= last, F.col("_day")))
+        .select(
+            "StockCode", "observation_date", "current_balance", "weekly_demand",
+            (F.col("_day") - 1).alias("days_of_cover"), F.date_add(m, F.col("_day").cast("int")).alias("run_out_date"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over views named invoice_lines and stock_counts.
 
 STOCK_MOVEMENTS_SQL = f"""
