@@ -111,12 +111,12 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def faulty_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+def faulty_lines(lines: DataFrame, added: Sequence[str] = (), fields: Column | None = None) -> DataFrame:
     """The rows whose ``line`` does not fit the eight-field schema, with n_fields and the first failing reason.
 
     Reasons, tested in order: 'field_count' (other than eight fields, or eight and those ``added``),
     'bad_quantity', 'bad_price', 'bad_timestamp' (a non-empty value that does
-    not parse).
+    not parse). ``fields`` is the struct of the line's fields, if it is known already.
     """
 
     def bad(raw: Column, parsed: Column) -> Column:
@@ -130,8 +130,8 @@ def faulty_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
         .when(bad(price, parse_number(price)), F.lit("bad_price"))
         .when(bad(stamp, parse_timestamp(stamp)), F.lit("bad_timestamp"))
     )
-    fields = {"n_fields": field_count(F.col("line")).cast("int"), "_f": split_fields(F.col("line"))}
-    return lines.withColumns(fields).withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_f")
+    fields = split_fields(F.col("line")) if fields is None else fields
+    return lines.withColumns({"n_fields": field_count(F.col("line")).cast("int"), "_f": fields}).withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_f")
 
 
 def malformed_csv_lines(text: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ Files are read as whole lines, without the first one of each file, and split
 with the same CSV rules as :mod:`shelfwatch.sources.csv`, so both feeds share one
 parser and malformed lines can be reported.
 
-Feeds gain columns after the eight fields. Each run first notes the headers of
+Feeds gain columns, and some move them. Each run first notes the headers of
 new files, and every line is then read by the header of its own file. The table
 and its progress stay as they are: rows of files without a column have NULL there.
 """
@@ -31,6 +31,8 @@ from shelfwatch.functions import bounded_broadcast, utc_date
 from shelfwatch.operators.history import SALES_FIELDS
 from shelfwatch.sources.csv import faulty_lines, split_fields, type_sales_fields
 
+# The eight fields as headers are compared with them, whatever their case.
+FIELD_KEYS = [name.lower() for name in SALES_FIELDS]
 RAW_COLUMNS = [*SALES_FIELDS, "tbl_dt", "source_file", "ingested_at"]
 RAW_SCHEMA = (
     "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate timestamp, "
@@ -96,21 +98,36 @@ def append_partitioned(sales: DataFrame, path: str) -> None:
 
 
 def landed_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A stream of (source_file, extra): what each newly landed file calls its columns after the eighth.
-
-    A column without a name, or with the name of another column of the table, is called
-    after its position. One task holds one file at a time.
+    """A stream of (source_file, extra, columns): what the header of each newly landed file says.
+
+    ``extra`` names the columns beside the eight fields, in file order. ``columns``
+    names all columns of a file whose header has each of the eight fields once, but
+    not in their usual order; it is NULL for other files, which hold the eight fields
+    first whatever their header says. A column without a name, or with the name of
+    another column of the table, is called after its position. One task holds one
+    file at a time.
     """
     files = spark.readStream.option("maxFileAge", SEEN_FILES_AGE).text(landing_dir, wholetext=True)
     header = F.regexp_replace(F.substring_index("value", "\n", 1), "[\r\ufeff]", "")
-    names = F.slice(F.split(header, ","), len(SALES_FIELDS) + 1, 10_000)
     taken = [c.lower() for c in RAW_COLUMNS]
+    is_field = lambda name: F.lower(name).isin(FIELD_KEYS)
 
-    def named(text: Column, i: Column) -> Column:
-        name = F.btrim(text, F.lit('" '))
-        return F.when((name == "") | F.lower(name).isin(taken), F.concat(F.lit("column_"), (i + len(SALES_FIELDS) + 1).cast("string"))).otherwise(name)
+    def named(name: Column, at: Column) -> Column:
+        return F.when((name == "") | F.lower(name).isin(taken), F.concat(F.lit("column_"), at.cast("string"))).otherwise(name)
 
-    return files.select(F.col("_metadata.file_name").alias("source_file"), F.transform(names, named).alias("extra"))
+    names, fields = F.col("_names"), F.transform(F.filter("_names", is_field), F.lower)
+    complete = (F.size(fields) == len(SALES_FIELDS)) & (F.size(F.array_distinct(fields)) == len(SALES_FIELDS))
+    usual = F.transform(F.slice(names, 1, len(SALES_FIELDS)), F.lower) == F.array(*[F.lit(key) for key in FIELD_KEYS])
+    by_name = F.transform(names, lambda name, i: F.when(is_field(name), name).otherwise(named(name, i + 1)))
+    after = F.transform(F.slice(names, len(SALES_FIELDS) + 1, 10_000), lambda name, i: named(name, i + len(SALES_FIELDS) + 1))
+    return (
+        files.select(
+            F.col("_metadata.file_name").alias("source_file"),
+            F.transform(F.split(header, ","), lambda name: F.btrim(name, F.lit('" '))).alias("_names"),
+        )
+        .withColumn("columns", F.when(complete & ~usual, by_name))
+        .select("source_file", F.coalesce(F.filter("columns", lambda name: ~is_field(name)), after).alias("extra"), "columns")
+    )
 
 
 def feed_columns(headers: DataFrame) -> list[str]:
@@ -125,33 +142,42 @@ def _raw_columns(added: Sequence[str]) -> list[str]:
     return [*SALES_FIELDS, *added, *RAW_COLUMNS[len(SALES_FIELDS) :]]
 
 
-def sales_rows_from_lines(lines: DataFrame, added: Sequence[str] = (), headers: DataFrame | None = None) -> DataFrame:
-    """Typed sales rows with lineage from (source_file, line); empty lines dropped.
+def fields_by_header(lines: DataFrame, added: Sequence[str] = (), headers: DataFrame | None = None) -> DataFrame:
+    """source_file, line and its fields as a struct of text, found by the header of the line's file; empty lines dropped.
 
-    ``added`` names the text columns after the eight fields. ``headers``
-    (source_file, extra) tells where each file has them; files it does not list
-    have them in the order of ``added``.
+    The struct has the eight fields and those in ``added``. ``headers`` are
+    landed_headers; files it does not list have their columns in that order.
     """
     data = lines.filter(F.col("line") != "")
-    if headers is None or not added:
-        fields = data.select("source_file", split_fields(F.col("line"), added).alias("_f")).select("source_file", "_f.*")
-    else:
-        order = F.array(*[F.lit(name.lower()) for name in added])
-        widest = max(len(added), headers.agg(F.max(F.size("extra"))).first()[0] or 0)
-        places = [f"_extra{i}" for i in range(widest)]
-        by_file = bounded_broadcast(headers.select("source_file", F.transform("extra", F.lower).alias("_names")), MAX_BROADCAST_FILES)
-        split = data.join(by_file, "source_file", "left").select(
-            "source_file", F.coalesce("_names", order).alias("_names"), split_fields(F.col("line"), places).alias("_f")
-        )
-        extra = F.array(*[F.col(f"_f.{place}") for place in places])
-        value = lambda name: F.get(extra, (F.array_position("_names", name.lower()) - 1).cast("int"))
-        fields = split.select("source_file", *[f"_f.{c}" for c in SALES_FIELDS], *[value(name).alias(name) for name in added])
+    widest = moved = None
+    if headers is not None:
+        widest, moved = headers.agg(F.max(F.size("extra")), F.count("columns")).first()
+    if not moved and not (widest and added):
+        return data.select("source_file", "line", split_fields(F.col("line"), added).alias("_f"))
+    usual = F.array(*[F.lit(key) for key in FIELD_KEYS])
+    in_order = F.concat(usual, F.array(*[F.lit(name.lower()) for name in added]).cast("array<string>"))
+    names = F.coalesce(F.transform("columns", F.lower), F.concat(usual, F.transform("extra", F.lower)))
+    by_file = bounded_broadcast(headers.select("source_file", names.alias("_names")), MAX_BROADCAST_FILES)
+    # The line is split by position, then each column is taken from where its file has it.
+    places = [f"_extra{i}" for i in range(max(len(added), widest or 0))]
+    values = F.array(*[F.col(f"_values.`{place}`") for place in [*SALES_FIELDS, *places]])
+    value = lambda name: F.get(values, (F.array_position("_names", name.lower()) - 1).cast("int"))
+    return (
+        data.join(by_file, "source_file", "left")
+        .select("source_file", "line", F.coalesce("_names", in_order).alias("_names"), split_fields(F.col("line"), places).alias("_values"))
+        .select("source_file", "line", F.struct(*[value(name).alias(name) for name in [*SALES_FIELDS, *added]]).alias("_f"))
+    )
+
+
+def sales_rows_from_lines(lines: DataFrame, added: Sequence[str] = (), headers: DataFrame | None = None) -> DataFrame:
+    """Typed sales rows with lineage from (source_file, line), each read by the header of its file."""
+    fields = fields_by_header(lines, added, headers).select("source_file", "_f.*")
     return add_lineage(type_sales_fields(fields), F.col("source_file")).select(*_raw_columns(added))
 
 
-def malformed_from_lines(lines: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+def malformed_from_lines(lines: DataFrame, added: Sequence[str] = (), headers: DataFrame | None = None) -> DataFrame:
     """(source_file, line, n_fields, reason) of data lines that fit neither the eight fields nor those with ``added``."""
-    return faulty_lines(lines.filter(F.col("line") != ""), added)
+    return faulty_lines(fields_by_header(lines, added, headers), added, F.col("_f"))
 
 
 @dataclass(frozen=True)
@@ -215,7 +241,7 @@ def ingest_new_files(
     """Append every file of ``landing_dir`` not taken before, then stop.
 
     Blocks until the run has finished, so later steps never read a half
-    loaded table. Columns that files have after the eight fields are kept under
+    loaded table. Columns that files have beside the eight fields are kept under
     the names of their headers. With ``report_malformed`` the lines that do not fit the
     eight-field schema are appended to the table's malformed-lines folder by a second
     query with its own progress. ``added`` names further columns, for files that
@@ -229,7 +255,7 @@ def ingest_new_files(
         .start(table.headers_path)
     )
     seen.awaitTermination()
-    headers = spark.read.schema("source_file string, extra array<string>").parquet(table.headers_path)
+    headers = spark.read.schema("source_file string, extra array<string>, columns array<string>").parquet(table.headers_path)
     known = feed_columns(headers)
     added = [*known, *[c for c in added if c.lower() not in {k.lower() for k in known}]]
     lines = landed_lines_stream(spark, landing_dir)
@@ -244,7 +270,7 @@ def ingest_new_files(
     query.awaitTermination()
     if report_malformed:
         bad = (
-            malformed_from_lines(landed_lines_stream(spark, landing_dir), added)
+            malformed_from_lines(landed_lines_stream(spark, landing_dir), added, headers)
             .writeStream.format("parquet")
             .option("checkpointLocation", f"{table.progress}/malformed")
             .trigger(availableNow=True)

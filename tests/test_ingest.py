@@ -169,6 +169,19 @@ def test_every_file_is_read_by_its_own_header(spark, scratch):
         assert len(got) == 7 and {k: got[k] for k in expected} == expected
 
 
+def test_moved_columns_are_found_by_name(spark, scratch):
+    # Made-up files: one in the usual order, one with the country first and a column in between, with a faulty quantity.
+    landing, table = f"{scratch}/landing", ingest.RawTable(f"{scratch}/raw")
+    write_file(landing, "a.csv", DAY1)
+    fault = "FR,21,A,web,X,two,2024-01-05 10:00:00,1.5,9"
+    write_file(landing, "b.csv", ["FR,20,A,web,\"X, y\",2,2024-01-05 10:00:00,1.5,9", fault], header='country,InvoiceNo,"StockCode",Channel,Description,Quantity,InvoiceDate,UnitPrice,CustomerID')
+    ingest.ingest_new_files(spark, landing, table, report_malformed=True)
+    rows = {r.InvoiceNo: r for r in ingest.read_raw_table(spark, table).collect()}
+    assert len(rows) == len(DAY1) + 2 and rows["1"].Channel is None
+    assert tuple(rows["20"])[:4] == ("20", "A", "X, y", 2) and tuple(rows["20"])[5:9] == (1.5, "9", "FR", "web")
+    assert [(r.line, r.reason) for r in spark.read.parquet(table.rejects_path).collect()] == [(fault, "bad_quantity")]
+
+
 def test_folded_batches_are_read_no_more(spark, scratch):
     schema = "file_name string, StockCode string, Quantity int, UnitPrice double, InvoiceDate timestamp"
     store, rows = merge.HistoryStore(f"{scratch}/store"), []
