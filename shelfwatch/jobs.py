@@ -11,8 +11,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import backtest, companions, comparison, corrections, forecast, gaps, history, inventory, profile, reports, stock
-from shelfwatch.plans import backfill, chain, restatements, schedule
+from shelfwatch.operators import backtest, companions, comparison, corrections, forecast, gaps, history, inventory, learned, profile, reports, stock
+from shelfwatch.plans import backfill, chain, restatements, schedule, tuning
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
 
@@ -159,6 +159,18 @@ def rolling_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.rolling_holdout_backtest(_stored_history(spark, data_dir))
 
 
+def forecast_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.forecast_settings_search(_stored_history(spark, data_dir))
+
+
+def learned_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the learned model; its pooled error beside the weekday median's goes to the log."""
+    hist = _stored_history(spark, data_dir)
+    forecasts = learned.learned_demand_forecast(hist)
+    log.info("pooled errors: %s", learned.error_beside_median(forecasts, backtest.holdout_predictions(hist)).first().asDict())
+    return forecasts
+
+
 # Balance and KPIs
 
 
