@@ -4,8 +4,10 @@ A string next to words such as "secret" or "bearer" is measured by how many
 bytes it adds to its compressed surroundings. The compressor starts from a
 dictionary of common identifiers, so names and prose add little and random keys
 add almost their full length. A single long word that the dictionary lacks does
-so too; strings without digits must therefore also be long when coded by the
-letter pairs of the dictionary, which words of other languages are not.
+so too; strings without digits, and names, paths and versions put together from
+plain words and numbers, must therefore also be long when coded by the letter
+pairs of the dictionary, which words of other languages are not. Web addresses
+are left alone.
 """
 
 from __future__ import annotations
@@ -32,9 +34,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Words that make a neighbouring string suspicious.
-_SENSITIVE = "password|passwd|pwd|secret|token|api_?key|credential|private[ _]?key|bearer|auth"
+_SENSITIVE = "password|passwd|pwd|secret|token|api_?key|credential|private[ _]?key|bearer|auth(?:[^o]|oriz|$)"
 _NEAR = re.compile(f"(?:{_SENSITIVE})", re.IGNORECASE | re.ASCII)
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_STRING = re.compile(r"(?=[A-Za-z0-9+/_.&=-]{12})[A-Za-z0-9+/_=-]+(?:[.&][A-Za-z0-9+/_=-]+)*")
+# Shorter strings are no secrets; those under LONG are only right after the sensitive word itself.
+SHORT, LONG = 12, 16
+_NAMED = re.compile(rf"""(?:{_SENSITIVE})\w*["']?[ \t]*[:=]?[ \t]*["']?$""", re.IGNORECASE | re.ASCII)
+# Names, paths and versions: parts that are one word, with up to two digits after it, or one number each.
+_PLAIN = re.compile(r"(?:(?:(?:[A-Za-z]?[a-z]+|[A-Z]+)[0-9]{0,2}|[0-9]+)(?:[+/_.&=-]+|$))+")
 # Two words with only spaces between them: prose, which ends a list or block of strings.
 _PROSE = re.compile(r"\w[ \t]+\w")
 # A text without a match of this has neither a known shape nor a sensitive word.
@@ -106,12 +113,17 @@ class Novelty:
         found = []
         listed = None  # where the last string in sensitive context ended
         for m in _STRING.finditer(text):
+            length = m.end() - m.start()
+            if length < SHORT or length < LONG and not _NAMED.search(text, max(0, m.start() - BEFORE), m.start()):
+                continue
             near = _NEAR.search(text, max(0, m.start() - BEFORE), m.start())
             if not near and (listed is None or _PROSE.search(text, listed, m.start())):
                 listed = None
                 continue
             listed = m.end()
-            if re.search("[A-Za-z]", m[0]) and (re.search("[0-9]", m[0]) or self.pair_bits(m[0]) >= LEAST_PAIR_BITS):
+            address = m[0].startswith("//") and text[: m.start()].endswith(":")
+            mixed = re.search("[0-9]", m[0]) and not _PLAIN.fullmatch(m[0].lstrip("/"))
+            if re.search("[A-Za-z]", m[0]) and not address and (mixed or self.pair_bits(m[0]) >= LEAST_PAIR_BITS):
                 apart = all(m.end() <= s.start or s.end <= m.start() for s in known)
                 if apart and self.bits(text, *m.span()) >= LEAST_BITS:
                     found.append(Span("novel", *m.span()))
