@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import backtest, companions, comparison, corrections, forecast, gaps, history, inventory, learned, profile, reports, stock
-from shelfwatch.plans import backfill, chain, restatements, schedule, tuning
+from shelfwatch.plans import backfill, chain, restatements, schedule, shape, tuning
 from shelfwatch.sources import csv, jdbc, paths
 from shelfwatch.sources.tables import read_table
 
@@ -229,6 +229,13 @@ def approx_dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_dataset_shape(_lines(spark, data_dir))
 
 
+def stored_dataset_shape(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Add files that ``store`` does not hold yet and return the shape of all its files."""
+    store = store or f"{paths.new_work_dir(spark, 'shape')}/files"
+    shape.add_files(spark, store, _lines(spark, data_dir))
+    return shape.stored_dataset_shape(spark, store)
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_revenue(_history(spark, data_dir))
 

@@ -4,6 +4,8 @@ import math
 from collections import defaultdict
 
 from shelfwatch import jobs
+from shelfwatch.operators.reports import dataset_shape
+from shelfwatch.plans import shape
 
 
 def test_approx_product_quantiles(spark, data_root):
@@ -33,3 +35,17 @@ def test_approx_dataset_shape(spark, data_root):
         assert approx[name] == exact[name]
     for name in ["products", "distinct_days", "countries"]:
         assert abs(approx[name] - exact[name]) <= math.ceil(0.05 * exact[name])
+
+
+def test_stored_shape_grows_by_new_files(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/odd/invoice_lines.parquet")
+    first = lines.filter("hash(file_name) % 3 = 0")
+    store = f"{scratch}/shapes"
+    for part in (first.limit(0), first, lines, lines):
+        shape.add_files(spark, store, part)
+        if part is not lines:
+            assert shape.stored_dataset_shape(spark, store).first().rows == part.count()
+    got, exact = shape.stored_dataset_shape(spark, store).first(), dataset_shape(lines).first()
+    estimated = ["products", "distinct_days", "countries"]
+    assert all(abs(got[c] - exact[c]) <= 0.05 * exact[c] for c in estimated)
+    assert all(got[c] == exact[c] for c in exact.asDict() if c not in estimated) and got.asDict().keys() == exact.asDict().keys()
