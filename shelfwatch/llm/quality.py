@@ -1,8 +1,10 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages of 64 words. Each passage is described by how
-it is written (letter case, marks, digits, repetition) and encoded by a small
-network. Gated attention, learned from document labels alone, weighs the
+A document is a bag of passages of 64 words. Each passage is described by its
+words (the share that several labelled documents use) and by how it is written
+(letter case, marks, digits, repetition), and encoded by a small network. Copies
+of good documents with random letters serve as further bad examples, so that
+text which only looks well written is refused. Gated attention, learned from document labels alone, weighs the
 passages, and the weighted mean decides. One bad stretch in a long document is
 therefore seen at any length.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm.labelled import Adam, best_cut, calibrated, score_documents, training_sample
 from shelfwatch.llm.tables import documents
-from shelfwatch.llm.words import hashed_words, window_hashes
+from shelfwatch.llm.words import hashed_words, text_bytes, window_hashes
 
 PASSAGE_WORDS = 64
 THRESHOLD = 0.7
@@ -28,12 +30,36 @@ _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"|", b"#$%&*<>
 _CLASS = np.zeros((len(_CLASSES), 256), dtype=np.uint8)
 for _i, _chars in enumerate(_CLASSES):
     _CLASS[_i, list(_chars)] = 1
-N_FEATURES = len(_CLASSES) + 7
+N_FEATURES = len(_CLASSES) + 8
+NO_WORDS = np.zeros(0, dtype=np.uint64)
 
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def common_words(texts: pa.Array, least: int = 3) -> np.ndarray:
+    """Sorted hashes of the words that at least ``least`` of the texts use."""
+    used = [NO_WORDS]
+    for block in hashed_words(texts):
+        owner = np.repeat(np.arange(block.stop - block.first), np.diff(block.at))
+        order = np.lexsort((owner, block.hashes))
+        word, owner = block.hashes[order], owner[order]
+        used.append(word[np.r_[True, (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])][: len(word)]])
+    words, n = np.unique(np.concatenate(used), return_counts=True)
+    return words[n >= least]
+
+
+def with_random_letters(texts: pa.Array, rng: np.random.Generator) -> pa.Array:
+    """The texts with every letter a-z replaced by a random one."""
+    data, at = text_bytes(texts)
+    data = data.copy()
+    letters = (data >= 97) & (data <= 122)
+    data[letters] = rng.integers(97, 123, letters.sum(), dtype=np.uint8)
+    return pa.array([data[a:b].tobytes().decode() for a, b in zip(at[:-1], at[1:])], pa.string())
+
+
+def passage_features(texts: pa.Array, known: np.ndarray = NO_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per passage, and the first passage of each text.
 
+    ``known`` are the sorted hashes of common words.
+
     A text without words has one passage of zeros but for the flag in the last
     column.
     """
@@ -56,6 +82,9 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             for c in range(len(_CLASSES)):
                 total = np.r_[0, np.cumsum(_CLASS[c][data], dtype=np.int64)]
                 x[full, c] = (total[hi] - total[lo]) / chars
+            if len(known):
+                common = np.r_[0, np.cumsum(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)]
+                x[full, -8] = (common[a + s] - common[a]) / s
             again = np.r_[0, np.cumsum(np.r_[False, hashes[1:] == hashes[:-1]])]
             x[full, -7] = (again[a + s] - again[np.minimum(a + 1, a + s)]) / s
             grid = a[:, None] + np.arange(PASSAGE_WORDS)
@@ -99,6 +128,7 @@ class AttentionModel:
     params: dict[str, np.ndarray]
     mean: np.ndarray
     spread: np.ndarray
+    known: np.ndarray
     cut: float = 0.5
 
     def forward(self, x: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -113,7 +143,7 @@ class AttentionModel:
         return h, t, g, a, z, _sigmoid(z @ p["o"] + p["c"])
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        x, firsts = passage_features(texts)
+        x, firsts = passage_features(texts, self.known)
         return self.forward(x, firsts)[-1].astype(np.float64) if len(firsts) else np.zeros(0)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -141,17 +171,23 @@ def fit_quality(texts: pa.Array, y: np.ndarray, hidden: int = 16, epochs: int =
     nothing.
     """
     rng = np.random.default_rng(seed)
-    x, firsts = passage_features(texts)
+    known, n_real = common_words(texts), len(y)
+    if len(np.unique(y)) == 2:
+        made = with_random_letters(texts.take(pa.array(np.flatnonzero(y == 1)[::4])), rng)
+        texts, y = pa.concat_arrays([texts, made]), np.r_[y, np.zeros(len(made), np.float32)]
+    x, firsts = passage_features(texts, known)
     draw = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
     params = {"w": draw(N_FEATURES, hidden), "b": np.zeros(hidden, np.float32), "v": draw(hidden, hidden), "u": draw(hidden, hidden)}
     params |= {"a": draw(hidden), "o": draw(hidden), "c": np.zeros(1, np.float32)}
     if not len(x):
-        return AttentionModel(params, np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32))
-    model = AttentionModel(params, x.mean(axis=0), x.std(axis=0) + 1e-2)
+        return AttentionModel(params, np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32), known)
+    model = AttentionModel(params, x.mean(axis=0), x.std(axis=0) + 1e-2, known)
     if len(np.unique(y)) < 2:
         return model
     weight = np.where(y == 1, 0.5 / (y == 1).mean(), 0.5 / (y == 0).mean()).astype(np.float32)
-    learn, check = np.flatnonzero(np.arange(len(y)) % 5 > 0), np.flatnonzero(np.arange(len(y)) % 5 == 0)
+    # The cut rests on real documents alone.
+    real = np.arange(n_real)
+    learn, check = np.r_[real[real % 5 > 0], n_real : len(y)], real[real % 5 == 0]
     ends = np.r_[firsts[1:], len(x)]
     adam = Adam(params, 0.01)
     for _ in range(epochs):
@@ -160,7 +196,7 @@ def fit_quality(texts: pa.Array, y: np.ndarray, hidden: int = 16, epochs: int =
             rows = np.repeat(firsts[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())
             adam.step(_gradients(model, x[rows], np.cumsum(n) - n, y[part], weight[part]))
     p = model.forward(x, firsts)[-1]
-    model.cut = best_cut(p[check], y[check], default=best_cut(p, y))
+    model.cut = best_cut(p[check], y[check], default=best_cut(p[real], y[real]))
     return model
 
 
