@@ -4,8 +4,10 @@ from shelfwatch.functions.columns import (
     bounded_broadcast,
     clip,
     exact_mean,
+    exact_parts,
     exact_sum,
     file_date,
+    from_parts,
     keyed_unit,
     lower_quantile,
     normalize_code,
@@ -18,8 +20,10 @@ __all__ = [
     "bounded_broadcast",
     "clip",
     "exact_mean",
+    "exact_parts",
     "exact_sum",
     "file_date",
+    "from_parts",
     "keyed_unit",
     "lower_quantile",
     "normalize_code",

@@ -15,6 +15,7 @@ from shelfwatch.functions import exact_sum, keyed_unit, normalize_code, round_ha
 from shelfwatch.operators.backtest import accuracy_ctes_sql
 from shelfwatch.operators.forecast import FORECAST_CTES_SQL, anchor, forecast_for_date
 from shelfwatch.operators.history import DAILY_HISTORY_SQL, LATEST_COUNTRY_SQL, exact_sum_sql
+from shelfwatch.operators.series import days_since, is_series
 
 KPI_COLUMNS = [
     "stock_code",
@@ -65,6 +66,8 @@ def balance_snapshot(
     if scope:
         # Each scope's M travels as a grouping key so it survives the aggregate.
         m = F.col("_m")
+        if is_series(history):
+            history = days_since(history, F.date_sub(m, cfg.balance_lookback_days - 1))
         recent = recent_sales(history, m, cfg, (*scope, "_m"))
     else:
         m = anchor(history) if m is None else m

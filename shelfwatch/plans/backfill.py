@@ -1,11 +1,11 @@
 """KPIs as of past run dates, their headline over time, and the keyed KPI store.
 
 A backfill recomputes the whole chain for every requested run date using only
-the sales known by that date. Instead of one Spark job per date, the history
-is replicated once per run date it is visible to (a day joins every run date
-on or after it) and the chain runs once with ``run_date`` as an extra key on
-every grouping, window and join. Each run date's M is its own latest sale day,
-and its forecast weekday is the run date's.
+the sales known by that date. Instead of one Spark job per date, the chain runs
+once with ``run_date`` as an extra key. A product's days stay together in one row
+(see :mod:`shelfwatch.operators.series`), from which every run date takes those it
+can see; only results are kept per run date. Each run date's M is its own latest
+sale day, and its forecast weekday is the run date's.
 
 The run schedule holds at most a few runs per calendar day, so its distinct
 run dates are broadcast once their count is checked.
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.functions import bounded_broadcast, round_half_up
 from shelfwatch.operators.backtest import holdout_accuracy
-from shelfwatch.operators.forecast import weekday_forecast, with_scope_anchor
+from shelfwatch.operators.forecast import weekday_forecast
 from shelfwatch.operators.history import history_from_facts
 from shelfwatch.operators.inventory import KPI_COLUMNS, assemble_kpis, balance_snapshot
 from shelfwatch.operators.profile import product_stats
 from shelfwatch.operators.ranking import order_statistics
+from shelfwatch.operators.series import product_series, seen_by
 from shelfwatch.plans.chain import product_facts, stored_by_product
 from shelfwatch.sources.paths import work_root
 
@@ -35,23 +36,29 @@ MAX_BROADCAST_RUN_DATES = 100_000
 
 
 def history_as_of(history: DataFrame, run_dates: DataFrame) -> DataFrame:
-    """History rows with a run_date column: each dated row once per run date on or after it."""
-    runs = bounded_broadcast(run_dates.select("run_date").distinct(), MAX_BROADCAST_RUN_DATES)
-    dated = history.filter(F.col("tbl_dt").isNotNull())
-    return dated.join(runs, dated["tbl_dt"] <= runs["run_date"])
+    """The days of each product up to each run date, in series."""
+    products = stored_by_product(product_series(history), "series")
+    return seen_by(products, history, run_dates.select("run_date"), lambda day: day("tbl_dt") <= F.col("run_date"))
 
 
 def latest_country_as_of(facts: DataFrame, run_dates: DataFrame) -> DataFrame:
     """(run_date, StockCode, country): the latest non-null country among lines dated on or
-    before each run date, from the per-day candidates of :func:`daily_facts`."""
-    per_day = facts.filter(F.col("latest").isNotNull() & F.col("tbl_dt").isNotNull()).select(
-        "StockCode", "tbl_dt", F.col("latest").alias("_c")
+    before each run date, from the per-day candidates of :func:`daily_facts`.
+
+    Only the days on which a product's country changed are kept, in one row."""
+    in_order = Window.partitionBy("StockCode").orderBy("tbl_dt")
+    country = F.col("latest.Country")
+    changes = (
+        facts.filter(F.col("latest").isNotNull() & F.col("tbl_dt").isNotNull())
+        .select("StockCode", "tbl_dt", country.alias("country"), F.lag(country).over(in_order).alias("_before"))
+        .filter(~F.col("country").eqNullSafe(F.col("_before")))
+        .groupBy("StockCode")
+        .agg(F.collect_list(F.struct("tbl_dt", "country")).alias("_changes"))
     )
     runs = bounded_broadcast(run_dates.select("run_date").distinct(), MAX_BROADCAST_RUN_DATES)
-    return (
-        per_day.join(runs, per_day["tbl_dt"] <= runs["run_date"])
-        .groupBy("run_date", "StockCode")
-        .agg(F.max("_c").getField("Country").alias("country"))
+    known = lambda change: change["tbl_dt"] <= F.col("run_date")
+    return changes.join(runs, F.exists("_changes", known)).select(
+        "run_date", "StockCode", F.array_max(F.filter("_changes", known))["country"].alias("country")
     )
 
 
@@ -64,15 +71,11 @@ class BackfillFrames(NamedTuple):
 
 
 def chain_by_scope(history: DataFrame, country: DataFrame, cfg: OosConfig, scope: tuple[str, ...]) -> BackfillFrames:
-    """The chain for every value of the scope columns (run_date among them) at once.
-
-    The history, copied to each scope, is stored once for the steps that read it.
-    """
-    scoped = stored_by_product(with_scope_anchor(history, scope), "scoped_history")
-    stats = product_stats(scoped, cfg, scope)
-    forecast = weekday_forecast(scoped, stats, cfg, scope)
-    accuracy = holdout_accuracy(scoped, cfg, scope)
-    balance = balance_snapshot(scoped, cfg, scope=scope)
+    """The chain for every value of the scope columns (run_date among them) at once, from days in series."""
+    stats = product_stats(history, cfg, scope)
+    forecast = weekday_forecast(history, stats, cfg, scope)
+    accuracy = holdout_accuracy(history, cfg, scope)
+    balance = balance_snapshot(history, cfg, scope=scope)
     return BackfillFrames(stats, accuracy, assemble_kpis(balance, forecast, accuracy, stats, country, F.col("run_date"), cfg, scope))
 
 

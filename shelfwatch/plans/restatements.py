@@ -8,43 +8,66 @@ therefore computed twice, from what it saw ('published') and from all lines
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import bounded_broadcast, exact_sum
+from shelfwatch.functions import exact_sum
 from shelfwatch.operators.history import clean_sales_lines
-from shelfwatch.plans.backfill import MAX_BROADCAST_RUN_DATES, chain_by_scope, production_runs
+from shelfwatch.operators.series import product_series, seen_by
+from shelfwatch.plans.backfill import chain_by_scope, production_runs
+from shelfwatch.plans.chain import stored_by_product
 from shelfwatch.plans.schedule import first_uploads
 
 SCOPE = ("run_id", "run_date", "version")
 
 
-def history_by_version(lines: DataFrame, landing_log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Daily sales up to each run's date, by run and version.
+def landed_history(lines: DataFrame, landing_log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Daily sales as they stood over time, stored by product.
 
-    Lines are first summed by product, day and landing time, so that only these
-    sums are copied to the runs. Files never logged count only as restated.
+    A day has one row for each run whose request first saw more of its sales:
+    ``daily_sales`` held for requests from ``since`` on and before ``until`` (NULL:
+    to this day). ``last`` marks the sales of all lines, those of files never
+    logged included.
     """
+    requests = runs.agg(F.collect_set("requested_at").alias("_requests"))
+    # The first request after a file landed; files that no run saw have none.
+    seen = F.array_min(F.filter("_requests", lambda at: at >= F.col("first_landed_at")))
+    files = first_uploads(landing_log).crossJoin(F.broadcast(requests)).select("file_name", seen.alias("since"))
     landed = (
         clean_sales_lines(lines)
         .filter(F.col("tbl_dt").isNotNull())
         .groupBy("StockCode", "tbl_dt", "file_name")
         .agg(exact_sum("line_revenue").alias("total"))
-        .join(first_uploads(landing_log), "file_name", "left")
-        .groupBy("StockCode", "tbl_dt", "first_landed_at")
+        .join(files, "file_name", "left")
+        .groupBy("StockCode", "tbl_dt", "since")
         .agg(exact_sum("total").alias("total"))
     )
-    seen = F.col("first_landed_at") <= F.col("requested_at")
-    versions = F.when(seen, F.array(F.lit("restated"), F.lit("published"))).otherwise(F.array(F.lit("restated")))
-    return (
-        landed.join(bounded_broadcast(runs, MAX_BROADCAST_RUN_DATES), landed["tbl_dt"] <= runs["run_date"])
-        .select("run_id", "run_date", F.explode(versions).alias("version"), "StockCode", "tbl_dt", "total")
-        .groupBy(*SCOPE, "StockCode", "tbl_dt")
-        .agg(exact_sum("total").alias("daily_sales"))
+    in_order = Window.partitionBy("StockCode", "tbl_dt").orderBy(F.col("since").asc_nulls_last())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return stored_by_product(
+        landed.select(
+            "StockCode",
+            "tbl_dt",
+            exact_sum("total", so_far).alias("daily_sales"),
+            "since",
+            F.lead("since").over(in_order).alias("until"),
+            F.lead(F.lit(1)).over(in_order).isNull().alias("last"),
+        ),
+        "landed_history",
     )
 
 
+def history_by_version(lines: DataFrame, landing_log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The days of each product up to each run's date, by run and version, in series."""
+    at = F.col("requested_at")
+    published = lambda day: (day("since") <= at) & (day("until").isNull() | (day("until") > at))
+    sees = lambda day: (day("tbl_dt") <= F.col("run_date")) & F.when(F.col("version") == "restated", day("last")).otherwise(published(day))
+    versions = runs.withColumn("version", F.explode(F.array(F.lit("restated"), F.lit("published"))))
+    history = landed_history(lines, landing_log, runs)
+    return seen_by(stored_by_product(product_series(history), "series"), history, versions, sees).drop("requested_at")
+
+
 def kpi_restatements(lines: DataFrame, landing_log: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per production run and product whose flag or reorder amount differs between the versions.
 
@@ -54,7 +77,7 @@ def kpi_restatements(lines: DataFrame, landing_log: DataFrame, run_dates: DataFr
     runs = production_runs(run_dates).select("run_id", "run_date", "requested_at")
     history = history_by_version(lines, landing_log, runs)
     # The country of a KPI row is not compared, so none is looked up.
-    no_country = history.limit(0).select(*SCOPE, "StockCode", F.lit(None).cast("string").alias("country"))
+    no_country = runs.sparkSession.createDataFrame([], "run_id bigint, run_date date, version string, StockCode string, country string")
     kpis = chain_by_scope(history, no_country, cfg, SCOPE).kpis
     of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column))).alias(f"{column}_{version}")
     sides = kpis.withColumn("here", F.lit(True)).groupBy("run_id", "stock_code", "run_date").agg(

@@ -10,7 +10,7 @@ from shelfwatch.operators.backtest import backtest_headline
 from shelfwatch.operators.inventory import KPI_COLUMNS, kpi_headline
 from shelfwatch.operators.profile import tier_counts
 from shelfwatch.plans import backfill, restatements
-from shelfwatch.plans.chain import build_chain
+from shelfwatch.plans.chain import WORK_DATABASE, build_chain
 
 RUN_SCHEMA = "run_id bigint, run_date date, env string, requested_at timestamp"
 
@@ -35,6 +35,21 @@ def test_backfill_equals_chain_per_date(spark, data_root):
     assert trend[last].n_products == sum(1 for r in got if r.run_date == last)
 
 
+def test_days_are_stored_once_for_all_run_dates(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
+    last = lines.agg(F.max(utc_date("InvoiceDate"))).first()[0]
+    tables = lambda: {t.name for t in spark.catalog.listTables(WORK_DATABASE)}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE}")
+
+    def rows_stored(n_dates):
+        before = tables()
+        schedule = runs(spark, [(i, last - dt.timedelta(days=i), "prod", dt.datetime(2024, 1, 1)) for i in range(n_dates)])
+        backfill.build_backfill(lines, schedule)
+        return sum(spark.table(f"{WORK_DATABASE}.{name}").count() for name in tables() - before)
+
+    assert rows_stored(20) == rows_stored(1)
+
+
 def test_bulk_upsert_equals_runs_in_order(spark, data_root, scratch):
     lines = spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet")
     last = lines.agg(F.max(utc_date("InvoiceDate"))).first()[0]
