@@ -12,12 +12,13 @@ and only its few sums reach the driver.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
-from shelfwatch.functions import exact_sum, lower_quantile
+from shelfwatch.functions import exact_sum
 from shelfwatch.operators.forecast import anchor
+from shelfwatch.operators.series import product_series, quantile_of
 from shelfwatch.sources.paths import work_root
 
 RECENT_DAYS = 28
@@ -25,30 +26,42 @@ RECENT_DAYS = 28
 START = {"weekday": 1.0, "overall": 0.0, "recent": 0.0, "no_weekday": 1.0, "no_past": 1.0}
 
 
-def demand_examples(history: DataFrame, weeks: int, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Product-days of the last ``weeks`` + 1 weeks with what was known before each week.
+def known_by_week(history: DataFrame, weeks: int, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every product and each of the last ``weeks`` + 1 weeks, its median sales before the week and its days in it.
 
-    ``week`` is 0 for the holdout. The history is copied once per week, a fixed
-    factor, and reduced to medians per product at once.
+    ``week`` is 0 for the holdout. A day in ``in_week`` also has the median of its
+    weekday before the week. Medians are NULL without earlier days. Days are
+    brought together by product once and reduced there for all weeks.
     """
     length = cfg.holdout_days
-    m = anchor(history)
-    age = F.datediff(m, "tbl_dt") - F.col("week") * length
-    number = F.broadcast(history.sparkSession.range(weeks + 1).select(F.col("id").cast("int").alias("week")))
-    dated = history.filter(F.col("tbl_dt").isNotNull()).crossJoin(number).withColumns({"_age": age, "dow": F.dayofweek("tbl_dt")})
-    known = dated.filter(F.col("_age") >= length).withColumn("_recent", F.when(F.col("_age") < length + RECENT_DAYS, F.col("daily_sales")))
-    product = known.groupBy("week", "StockCode").agg(
-        lower_quantile("daily_sales", 0.5).alias("_overall"), lower_quantile("_recent", 0.5).alias("_recent")
+    since = F.date_sub(anchor(history), ((F.col("id") + 1) * length - 1).cast("int"))
+    number = history.sparkSession.range(weeks + 1).select(F.col("id").cast("int").alias("week"), since.alias("_since"))
+    before = lambda days: F.filter(days, lambda day: day["tbl_dt"] < F.col("_since"))
+    recent = F.filter("days", lambda day: (day["tbl_dt"] < F.col("_since")) & (day["tbl_dt"] >= F.date_sub("_since", RECENT_DAYS)))
+    in_week = F.filter("days", lambda day: (day["tbl_dt"] >= F.col("_since")) & (day["tbl_dt"] < F.date_add("_since", length)))
+
+    def with_median(day: Column) -> Column:
+        weekday = quantile_of(before(F.get("weekdays", day["dow"] - 1)), 0.5)
+        return F.struct(day["tbl_dt"].alias("tbl_dt"), day["daily_sales"].alias("actual"), weekday.alias("_weekday"))
+
+    return product_series(history).crossJoin(F.broadcast(number)).select(
+        "week",
+        "StockCode",
+        quantile_of(before("days"), 0.5).alias("_overall"),
+        quantile_of(recent, 0.5).alias("_recent"),
+        F.transform(in_week, with_median).alias("in_week"),
     )
-    weekday = known.groupBy("week", "StockCode", "dow").agg(lower_quantile("daily_sales", 0.5).alias("_weekday"))
-    typical = product.groupBy("week").agg(F.percentile_approx("_overall", 0.5).alias("_typical"))
+
+
+def demand_examples(history: DataFrame, weeks: int, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Product-days of the last ``weeks`` + 1 weeks with what was known before each week; ``week`` is 0 for the holdout."""
+    work_root(history.sparkSession)
+    known = known_by_week(history, weeks, cfg).checkpoint()
+    typical = known.groupBy("week").agg(F.percentile_approx("_overall", 0.5).alias("_typical"))
     zero = F.lit(0.0)
     has_weekday = F.col("_weekday").isNotNull()
     return (
-        dated.filter(F.col("_age").between(0, length - 1))
-        .select("week", "StockCode", "tbl_dt", "dow", F.col("daily_sales").alias("actual"))
-        .join(product, ["week", "StockCode"], "left")
-        .join(weekday, ["week", "StockCode", "dow"], "left")
+        known.select("week", "StockCode", "_overall", "_recent", F.inline("in_week"))
         .join(F.broadcast(typical), "week", "left")
         .select(
             "week", "StockCode", "tbl_dt", "actual",
@@ -92,7 +105,6 @@ def learned_demand_forecast(history: DataFrame, weeks: int = 8, cfg: OosConfig =
     Products without a past are marked as new and get a forecast above 0, unless
     nothing at all was sold before. ``history`` is best a stored table.
     """
-    work_root(history.sparkSession)
     examples = demand_examples(history, weeks, cfg).checkpoint()
     weights = fit_weights(examples.filter("week > 0"))
     forecast = F.greatest(F.lit(0.0), sum(F.col(name) * F.lit(w) for name, w in weights.items()))

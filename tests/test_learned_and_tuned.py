@@ -59,3 +59,21 @@ def test_learned_forecast_without_a_past(spark):
     history = spark.createDataFrame(rows, "StockCode string, tbl_dt date, daily_sales double")
     assert [(r.is_new, r.forecast) for r in learned.learned_demand_forecast(history).collect()] == [(True, 0.0)] * 2
     assert learned.learned_demand_forecast(history.limit(0)).count() == 0
+
+
+def test_days_known_before_each_week_are_brought_together_once(spark):
+    day = lambda age: dt.date(2024, 3, 31) - dt.timedelta(age)
+    sales = {"A": {0: 9.0, 7: 5.0, 8: 1.0, 14: 3.0, 21: 4.0, 40: 8.0}, "B": {1: 2.0}, "C": {30: 6.0}}
+    rows = [(code, day(age), value) for code, days in sales.items() for age, value in days.items()]
+    known = learned.known_by_week(spark.createDataFrame(rows, "StockCode string, tbl_dt date, daily_sales double"), 1)
+    got = {(r.StockCode, r.week): (r._overall, r._recent, sorted(tuple(d) for d in r.in_week)) for r in known.collect()}
+    assert got == {
+        ("A", 0): (4.0, 3.0, [(day(0), 9.0, 4.0)]),
+        ("A", 1): (4.0, 4.0, [(day(8), 1.0, None), (day(7), 5.0, 3.0)]),
+        ("B", 0): (None, None, [(day(1), 2.0, None)]),
+        ("B", 1): (None, None, []),
+        ("C", 0): (6.0, 6.0, []),
+        ("C", 1): (6.0, 6.0, []),
+    }
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
