@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import re
+from pathlib import Path
 
 from compare import rows_match
 
@@ -91,6 +92,20 @@ def test_split_by_date_round_trip(spark, data_root, scratch):
     assert ok, msg
 
 
+def test_split_files_take_less_space_than_plain_text(spark, scratch):
+    rows = spark.range(5000).selectExpr(
+        "cast(id as string) AS InvoiceNo", "'A1' AS StockCode", "'WHITE METAL LANTERN' AS Description", "1 AS Quantity",
+        "timestamp'2023-01-05 10:00:00' AS InvoiceDate", "2.5D AS UnitPrice", "'17850' AS CustomerID", "'France' AS Country",
+    )
+    size = {}
+    for name, options in (("small", {}), ("plain", {"compression": "none"})):
+        assert salescsv.split_by_date(rows, f"{scratch}/{name}", **options) == 1
+        (size[name],) = [f.stat().st_size for f in Path(scratch, name).rglob("part-*")]
+        ok, msg = rows_match(salescsv.read_split_files(spark, f"{scratch}/{name}").drop("sale_date").collect(), rows.collect())
+        assert ok, msg
+    assert size["small"] * 3 < size["plain"]
+
+
 def test_read_sales_csv_folder(spark, scratch):
     import os
 
