@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.functions import exact_sum, round_half_up
-from shelfwatch.operators.forecast import anchor, weekday_forecast, with_scope_anchor
+from shelfwatch.operators.forecast import anchor, weekday_forecast
 from shelfwatch.operators.profile import product_stats
+from shelfwatch.operators.series import product_series, seen_by
 from shelfwatch.plans.chain import stored_by_product
 
 TREND_DAYS = (14, 30, 45, 90)
@@ -35,15 +36,16 @@ def forecast_settings_search(
     """Pooled error of every trend window and outlier cap per tier, with the best pair of each tier marked.
 
     For each weekly origin, the whole forecast is made from the days before its
-    holdout and scored on the holdout. The history is copied once per origin and
-    stored by product, so that the forecasts of all settings start from there
-    without another shuffle of days. ``history`` is best a stored table.
+    holdout and scored on the holdout. A product's days are stored in one row, from
+    which the forecasts of all settings take those that an origin knows, so days are
+    shuffled once. ``history`` is best a stored table.
     """
-    origins = F.broadcast(weekly_origins(history, n_origins, cfg))
+    origins = weekly_origins(history, n_origins, cfg)
     days = F.datediff("origin", "tbl_dt")
-    dated = history.filter(F.col("tbl_dt").isNotNull()).crossJoin(origins)
+    dated = history.filter(F.col("tbl_dt").isNotNull()).crossJoin(F.broadcast(origins))
     scope = ("origin",)
-    known = stored_by_product(with_scope_anchor(dated.filter(days >= cfg.holdout_days), scope), "search_history")
+    products = stored_by_product(product_series(history), "search_series")
+    known = seen_by(products, history, origins, lambda day: day("tbl_dt") <= F.date_sub("origin", cfg.holdout_days))
     stats = stored_by_product(product_stats(known, cfg, scope), "search_stats")
     tiers = product_stats(history, cfg).select("StockCode", F.col("tier").alias("_tier"))
     held_out = stored_by_product(

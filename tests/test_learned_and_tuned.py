@@ -12,6 +12,7 @@ from shelfwatch.operators import backtest, learned
 from shelfwatch.operators.forecast import weekday_forecast
 from shelfwatch.operators.profile import product_stats
 from shelfwatch.plans import tuning
+from shelfwatch.plans.chain import WORK_DATABASE
 
 
 def test_settings_search_equals_one_forecast_per_setting(spark, data_root):
@@ -66,6 +67,7 @@ def test_days_known_before_each_week_are_brought_together_once(spark):
     sales = {"A": {0: 9.0, 7: 5.0, 8: 1.0, 14: 3.0, 21: 4.0, 40: 8.0}, "B": {1: 2.0}, "C": {30: 6.0}}
     rows = [(code, day(age), value) for code, days in sales.items() for age, value in days.items()]
     known = learned.known_by_week(spark.createDataFrame(rows, "StockCode string, tbl_dt date, daily_sales double"), 1)
+    assert known._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     got = {(r.StockCode, r.week): (r._overall, r._recent, sorted(tuple(d) for d in r.in_week)) for r in known.collect()}
     assert got == {
         ("A", 0): (4.0, 3.0, [(day(0), 9.0, 4.0)]),
@@ -75,5 +77,14 @@ def test_days_known_before_each_week_are_brought_together_once(spark):
         ("C", 0): (6.0, 6.0, []),
         ("C", 1): (6.0, 6.0, []),
     }
-    plan = known._jdf.queryExecution().executedPlan().toString()
-    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_settings_search_does_not_copy_days_to_origins(spark):
+    rows = [(code, dt.date(2024, 3, 31) - dt.timedelta(age), 10.0 + age) for code in "AB" for age in range(40)]
+    history = spark.createDataFrame(rows, "StockCode string, tbl_dt date, daily_sales double")
+    stored = lambda: {t.tableName for t in spark.sql(f"SHOW TABLES IN {WORK_DATABASE}").collect()} if spark.catalog.databaseExists(WORK_DATABASE) else set()
+    before = stored()
+    tuning.forecast_settings_search(history, (14,), (1.0,), n_origins=3)
+    written = [spark.table(f"{WORK_DATABASE}.{name}") for name in stored() - before]
+    assert written and not any("tbl_dt" in table.columns for table in written)
+    assert [table.count() for table in written if "days" in table.columns] == [2]
