@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config import DEFAULT_CONFIG, OosConfig
 from shelfwatch.functions import exact_sum
 from shelfwatch.operators.forecast import anchor
-from shelfwatch.operators.series import product_series, quantile_of
+from shelfwatch.operators.series import product_series, quantile_of, with_weekdays
 from shelfwatch.sources.paths import work_root
 
 RECENT_DAYS = 28
@@ -44,7 +44,7 @@ def known_by_week(history: DataFrame, weeks: int, cfg: OosConfig = DEFAULT_CONFI
         weekday = quantile_of(before(F.get("weekdays", day["dow"] - 1)), 0.5)
         return F.struct(day["tbl_dt"].alias("tbl_dt"), day["daily_sales"].alias("actual"), weekday.alias("_weekday"))
 
-    return product_series(history).crossJoin(F.broadcast(number)).select(
+    return with_weekdays(product_series(history)).crossJoin(F.broadcast(number)).select(
         "week",
         "StockCode",
         quantile_of(before("days"), 0.5).alias("_overall"),

@@ -35,10 +35,10 @@ SCOPE = ("run_date",)
 MAX_BROADCAST_RUN_DATES = 100_000
 
 
-def history_as_of(history: DataFrame, run_dates: DataFrame) -> DataFrame:
+def history_as_of(history: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
     """The days of each product up to each run date, in series."""
     products = stored_by_product(product_series(history), "series")
-    return seen_by(products, history, run_dates.select("run_date"), lambda day: day("tbl_dt") <= F.col("run_date"))
+    return seen_by(products, history, run_dates.select("run_date"), F.col("run_date"), cfg)
 
 
 def latest_country_as_of(facts: DataFrame, run_dates: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def build_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFA
     The raw lines are read once, into the per-day facts shared with the chain.
     """
     facts = product_facts(lines)
-    return chain_by_scope(history_as_of(history_from_facts(facts), run_dates), latest_country_as_of(facts, run_dates), cfg, SCOPE)
+    return chain_by_scope(history_as_of(history_from_facts(facts), run_dates, cfg), latest_country_as_of(facts, run_dates), cfg, SCOPE)
 
 
 def kpi_backfill(lines: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:

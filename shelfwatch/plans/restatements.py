@@ -20,30 +20,32 @@ from shelfwatch.plans.chain import stored_by_product
 from shelfwatch.plans.schedule import first_uploads
 
 SCOPE = ("run_id", "run_date", "version")
+# A moment after every request, in microseconds.
+TODAY = 2**62
 
 
 def landed_history(lines: DataFrame, landing_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily sales as they stood over time, stored by product.
 
     A day has one row for each run whose request first saw more of its sales:
-    ``daily_sales`` held for requests from ``since`` on and before ``until`` (NULL:
-    to this day). ``last`` marks the sales of all lines, those of files never
-    logged included.
+    ``daily_sales`` held for requests from ``since`` on and before ``until``, in
+    microseconds. What no request saw, files never logged included, came at
+    ``TODAY``, so the sales of all lines are those that hold then.
     """
     requests = runs.agg(F.collect_set("requested_at").alias("_requests"))
     # The first request after a file landed; files that no run saw have none.
     seen = F.array_min(F.filter("_requests", lambda at: at >= F.col("first_landed_at")))
-    files = first_uploads(landing_log).crossJoin(F.broadcast(requests)).select("file_name", seen.alias("since"))
+    files = first_uploads(landing_log).crossJoin(F.broadcast(requests)).select("file_name", F.unix_micros(seen).alias("since"))
     landed = (
         clean_sales_lines(lines)
         .filter(F.col("tbl_dt").isNotNull())
         .groupBy("StockCode", "tbl_dt", "file_name")
         .agg(exact_sum("line_revenue").alias("total"))
         .join(files, "file_name", "left")
-        .groupBy("StockCode", "tbl_dt", "since")
+        .groupBy("StockCode", "tbl_dt", F.coalesce("since", F.lit(TODAY)).alias("since"))
         .agg(exact_sum("total").alias("total"))
     )
-    in_order = Window.partitionBy("StockCode", "tbl_dt").orderBy(F.col("since").asc_nulls_last())
+    in_order = Window.partitionBy("StockCode", "tbl_dt").orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return stored_by_product(
         landed.select(
@@ -51,21 +53,18 @@ def landed_history(lines: DataFrame, landing_log: DataFrame, runs: DataFrame) ->
             "tbl_dt",
             exact_sum("total", so_far).alias("daily_sales"),
             "since",
-            F.lead("since").over(in_order).alias("until"),
-            F.lead(F.lit(1)).over(in_order).isNull().alias("last"),
+            F.lead("since", 1, TODAY + 1).over(in_order).alias("until"),
         ),
         "landed_history",
     )
 
 
-def history_by_version(lines: DataFrame, landing_log: DataFrame, runs: DataFrame) -> DataFrame:
+def history_by_version(lines: DataFrame, landing_log: DataFrame, runs: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
     """The days of each product up to each run's date, by run and version, in series."""
-    at = F.col("requested_at")
-    published = lambda day: (day("since") <= at) & (day("until").isNull() | (day("until") > at))
-    sees = lambda day: (day("tbl_dt") <= F.col("run_date")) & F.when(F.col("version") == "restated", day("last")).otherwise(published(day))
+    at = F.when(F.col("version") == "restated", F.lit(TODAY)).otherwise(F.unix_micros("requested_at"))
     versions = runs.withColumn("version", F.explode(F.array(F.lit("restated"), F.lit("published"))))
     history = landed_history(lines, landing_log, runs)
-    return seen_by(stored_by_product(product_series(history), "series"), history, versions, sees).drop("requested_at")
+    return seen_by(stored_by_product(product_series(history), "series"), history, versions, F.col("run_date"), cfg, at).drop("requested_at")
 
 
 def kpi_restatements(lines: DataFrame, landing_log: DataFrame, run_dates: DataFrame, cfg: OosConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -75,7 +74,7 @@ def kpi_restatements(lines: DataFrame, landing_log: DataFrame, run_dates: DataFr
     'quantity'. A run requested after all files had landed has no rows.
     """
     runs = production_runs(run_dates).select("run_id", "run_date", "requested_at")
-    history = history_by_version(lines, landing_log, runs)
+    history = history_by_version(lines, landing_log, runs, cfg)
     # The country of a KPI row is not compared, so none is looked up.
     no_country = runs.sparkSession.createDataFrame([], "run_id bigint, run_date date, version string, StockCode string, country string")
     kpis = chain_by_scope(history, no_country, cfg, SCOPE).kpis

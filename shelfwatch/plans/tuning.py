@@ -45,8 +45,9 @@ def forecast_settings_search(
     dated = history.filter(F.col("tbl_dt").isNotNull()).crossJoin(F.broadcast(origins))
     scope = ("origin",)
     products = stored_by_product(product_series(history), "search_series")
-    known = seen_by(products, history, origins, lambda day: day("tbl_dt") <= F.date_sub("origin", cfg.holdout_days))
-    stats = stored_by_product(product_stats(known, cfg, scope), "search_stats")
+    settings = {share: replace(cfg, trend_window_days=max(trend_days), winsor_pct=share) for share in cap_shares}
+    known = {share: seen_by(products, history, origins, F.date_sub("origin", cfg.holdout_days), setting) for share, setting in settings.items()}
+    stats = stored_by_product(product_stats(known[cap_shares[0]], cfg, scope), "search_stats")
     tiers = product_stats(history, cfg).select("StockCode", F.col("tier").alias("_tier"))
     held_out = stored_by_product(
         dated.filter(days.between(0, cfg.holdout_days - 1))
@@ -56,7 +57,7 @@ def forecast_settings_search(
     )
 
     def scored(window: int, share: float) -> DataFrame:
-        forecast = weekday_forecast(known, stats, replace(cfg, trend_window_days=window, winsor_pct=share), scope)
+        forecast = weekday_forecast(known[share], stats, replace(cfg, trend_window_days=window, winsor_pct=share), scope)
         error = F.abs(F.col("actual") - F.coalesce("forecast", F.lit(0.0)))
         return (
             held_out.join(forecast.select("origin", "StockCode", "dow", "forecast"), ["origin", "StockCode", "dow"], "left")
