@@ -46,6 +46,22 @@ def test_ingest_is_incremental_and_exactly_once(spark, scratch):
     assert raw.filter(F.col("InvoiceNo") == "2").first().StockCode == "a1 "
 
 
+def test_many_small_files_take_few_tasks(spark, scratch):
+    for i in range(400):
+        write_file(f"{scratch}/landing", f"online_retail_2023-01-05_f{i:03}.csv", [])
+    settings = (ingest.LISTING_TASKS, ingest.OPEN_COST)
+    before = [spark.conf.get(name) for name in settings]
+    headers = ingest.landed_headers(spark, f"{scratch}/landing").writeStream.format("parquet").option("checkpointLocation", f"{scratch}/progress")
+    query = ingest.run_to_end(spark, headers, f"{scratch}/headers")
+    assert spark.read.parquet(f"{scratch}/headers").count() == 400
+    assert [spark.conf.get(name) for name in settings] == before
+    tracker, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in sorted(stages)]
+    assert max(tasks) <= ingest.LISTING_TASKS_PER_CORE * cores  # looking the files up
+    assert tasks[-1] <= cores + 1  # reading them
+
+
 def test_rebuild_gives_one_copy(spark, scratch):
     landing = f"{scratch}/landing"
     write_file(landing, "online_retail_2024-01-01_f000.csv", DAY1)
